@@ -43,7 +43,7 @@ def bronze_load_catalog(bronze: DataFrame) -> DataFrame:
 BRONZE_LOAD_CATALOG_SQL = """
 SELECT load_date, count(*) AS rows, count(DISTINCT ticker) AS tickers,
        min(date) AS first_bar, max(date) AS last_bar, count(DISTINCT load_ts) AS runs,
-       count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS null_close
+       count(*) FILTER (WHERE close IS NULL OR (CAST(close AS VARCHAR) LIKE '%nan')) AS null_close
 FROM bronze_bars GROUP BY load_date
 """
 
@@ -161,8 +161,8 @@ WITH l AS (
 )
 SELECT ticker, date, load_date, prev_load_date, close, prev_close FROM p
 WHERE prev_load_date IS NOT NULL AND (
-  CASE WHEN (close IS NULL OR isnan(close)) AND (prev_close IS NULL OR isnan(prev_close)) THEN false
-       WHEN (close IS NULL OR isnan(close)) OR (prev_close IS NULL OR isnan(prev_close)) THEN true
+  CASE WHEN (close IS NULL OR (CAST(close AS VARCHAR) LIKE '%nan')) AND (prev_close IS NULL OR (CAST(prev_close AS VARCHAR) LIKE '%nan')) THEN false
+       WHEN (close IS NULL OR (CAST(close AS VARCHAR) LIKE '%nan')) OR (prev_close IS NULL OR (CAST(prev_close AS VARCHAR) LIKE '%nan')) THEN true
        ELSE abs(close - prev_close) > 1e-9 * greatest(abs(close), abs(prev_close)) END)
 """
 
@@ -283,10 +283,10 @@ def bronze_provider_drift(bronze: DataFrame, provider: DataFrame) -> DataFrame:
 BRONZE_PROVIDER_DRIFT_SQL = """
 WITH p AS (
   SELECT DISTINCT ticker, date_trunc('millisecond', "Date") AS date, "Close" AS pclose
-  FROM provider_bars WHERE "Close" IS NOT NULL AND NOT isnan("Close")
+  FROM provider_bars WHERE "Close" IS NOT NULL AND NOT (CAST("Close" AS VARCHAR) LIKE '%nan')
 ), b AS (
   SELECT DISTINCT load_date, ticker, date, close FROM bronze_bars
-  WHERE close IS NOT NULL AND NOT isnan(close)
+  WHERE close IS NOT NULL AND NOT (CAST(close AS VARCHAR) LIKE '%nan')
 )
 SELECT b.load_date, b.ticker, count(DISTINCT b.date) AS matched,
        min(b.close / p.pclose) AS min_ratio, max(b.close / p.pclose) AS max_ratio

@@ -88,7 +88,7 @@ def check_not_null(silver: DataFrame) -> DataFrame:
 CHECK_NOT_NULL_SQL = """
 WITH s AS (
   SELECT load_date, count(*) - count(ticker) AS t, count(*) - count(date) AS d,
-         count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS c
+         count(*) FILTER (WHERE close IS NULL OR (CAST(close AS VARCHAR) LIKE '%nan')) AS c
   FROM silver_bars GROUP BY load_date
 )
 SELECT load_date, 'ticker' AS column_name, t AS nulls, t > 0 AS first_failing FROM s
@@ -147,7 +147,7 @@ def quality_report_all_snapshots(silver: DataFrame) -> DataFrame:
 QUALITY_REPORT_ALL_SNAPSHOTS_SQL = """
 WITH k AS (
   SELECT load_date, ticker, date, count(*) AS n,
-         count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS nc
+         count(*) FILTER (WHERE close IS NULL OR (CAST(close AS VARCHAR) LIKE '%nan')) AS nc
   FROM silver_bars GROUP BY ALL
 ), s AS (
   SELECT load_date, CAST(sum(n) AS BIGINT) AS rows,
@@ -208,13 +208,13 @@ def range_checks(silver: DataFrame) -> DataFrame:
 RANGE_CHECKS_SQL = """
 WITH s AS (
   SELECT load_date,
-    count(*) FILTER (WHERE low > open AND NOT isnan(low) AND NOT isnan(open)) AS low_le_open,
-    count(*) FILTER (WHERE open > high AND NOT isnan(open) AND NOT isnan(high)) AS open_le_high,
-    count(*) FILTER (WHERE low > close AND NOT isnan(low) AND NOT isnan(close)) AS low_le_close,
-    count(*) FILTER (WHERE close > high AND NOT isnan(close) AND NOT isnan(high)) AS close_le_high,
-    count(*) FILTER (WHERE (open <= 0 AND NOT isnan(open)) OR (high <= 0 AND NOT isnan(high))
-                        OR (low <= 0 AND NOT isnan(low)) OR (close <= 0 AND NOT isnan(close))) AS positive_prices,
-    count(*) FILTER (WHERE volume < 0 AND NOT isnan(volume)) AS volume_non_negative
+    count(*) FILTER (WHERE low > open AND NOT (CAST(low AS VARCHAR) LIKE '%nan') AND NOT (CAST(open AS VARCHAR) LIKE '%nan')) AS low_le_open,
+    count(*) FILTER (WHERE open > high AND NOT (CAST(open AS VARCHAR) LIKE '%nan') AND NOT (CAST(high AS VARCHAR) LIKE '%nan')) AS open_le_high,
+    count(*) FILTER (WHERE low > close AND NOT (CAST(low AS VARCHAR) LIKE '%nan') AND NOT (CAST(close AS VARCHAR) LIKE '%nan')) AS low_le_close,
+    count(*) FILTER (WHERE close > high AND NOT (CAST(close AS VARCHAR) LIKE '%nan') AND NOT (CAST(high AS VARCHAR) LIKE '%nan')) AS close_le_high,
+    count(*) FILTER (WHERE (open <= 0 AND NOT (CAST(open AS VARCHAR) LIKE '%nan')) OR (high <= 0 AND NOT (CAST(high AS VARCHAR) LIKE '%nan'))
+                        OR (low <= 0 AND NOT (CAST(low AS VARCHAR) LIKE '%nan')) OR (close <= 0 AND NOT (CAST(close AS VARCHAR) LIKE '%nan'))) AS positive_prices,
+    count(*) FILTER (WHERE volume < 0 AND NOT (CAST(volume AS VARCHAR) LIKE '%nan')) AS volume_non_negative
   FROM silver_bars GROUP BY load_date
 )
 SELECT load_date, rule, violations FROM s
@@ -237,7 +237,7 @@ def coerce_volume_report(silver: DataFrame) -> DataFrame:
 
 COERCE_VOLUME_SQL = """
 SELECT load_date, ticker, date, volume AS volume_in,
-  CASE WHEN volume IS NULL OR isnan(volume) OR isinf(volume)
+  CASE WHEN volume IS NULL OR (CAST(volume AS VARCHAR) LIKE '%nan') OR isinf(volume)
             OR volume >= 9223372036854775808.0 OR volume < -9223372036854775808.0 THEN 0
        ELSE CAST(trunc(volume) AS BIGINT) END AS volume
 FROM silver_bars

@@ -162,3 +162,30 @@ def test_ingest_keeps_last_run_per_ticker_and_day(spark, tmp_path):
     assert [(m["request_id"], m["tickers"], m["uploaded"]) for m in manifest] == [(2, ["B"], ["B"])]
     again = ingest.ingest_bronze(spark, reqs, universe, prov, root)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in landed)
+
+
+def _made_up_fetch(ticker, start_date, end_date, interval):
+    """A stand-in provider made up for the test: two bars per symbol, none for X."""
+    import pandas as pd
+
+    if ticker == "X":
+        return None
+    index = pd.DatetimeIndex(
+        [pd.Timestamp(start_date, tz="UTC"), pd.Timestamp(start_date, tz="UTC") + pd.Timedelta(days=1)], name="Date"
+    )
+    return pd.DataFrame({"Open": [1.0, 2.0], "High": [1.0, 2.0], "Low": [1.0, 2.0], "Close": [1.0, 2.0],
+                         "Volume": [5, 6]}, index=index)
+
+
+def test_remote_fetcher_feeds_the_provider_schema(spark):
+    from eodlake.sources.provider import fetch_remote
+
+    wanted = spark.createDataFrame(
+        [("A", "2024-01-02", "2024-02-01", "1d"), ("A", "2024-01-02", "2024-02-01", "1d"),
+         ("B", "2024-03-04", "2024-04-01", "1d"), ("X", "2024-03-04", "2024-04-01", "1d")],
+        "ticker string, start_date string, end_date string, interval string",
+    )
+    bars = fetch_remote(wanted, _made_up_fetch, tasks=2)
+    assert bars.schema == schemas.PROVIDER
+    got = sorted((r["ticker"], r["Date"].day, r["Close"]) for r in bars.collect())
+    assert got == [("A", 2, 1.0), ("A", 3, 2.0), ("B", 4, 1.0), ("B", 5, 2.0)]
