@@ -189,3 +189,21 @@ def test_remote_fetcher_feeds_the_provider_schema(spark):
     assert bars.schema == schemas.PROVIDER
     got = sorted((r["ticker"], r["Date"].day, r["Close"]) for r in bars.collect())
     assert got == [("A", 2, 1.0), ("A", 3, 2.0), ("B", 4, 1.0), ("B", 5, 2.0)]
+
+
+def test_snapshot_names_from_folder_listing(spark, tmp_path):
+    from eodlake.sources import silver as silver_store
+
+    frame = spark.createDataFrame([(1,)], "x int")
+    for name in ["load_date=2024-01-02", "load_date=2024-2-1", "_tmp", "load_date=2023-12-31"]:
+        frame.write.parquet(str(tmp_path / "silver" / name))
+    assert silver_store.latest_snapshot(spark, str(tmp_path / "silver")) == "2024-01-02"
+
+
+def test_feeds_union_by_name_with_missing_extras(spark):
+    from eodlake.sources.provider import tag_ticker, union_feeds
+
+    a = tag_ticker(spark.createDataFrame([(1.0, 0.5)], "Close double, Dividends double"), "A")
+    b = tag_ticker(spark.createDataFrame([(2.0,), (2.0,)], "Close double"), "B")
+    rows = sorted(tuple(r) for r in union_feeds(a, b).select("ticker", "Close", "Dividends").collect())
+    assert rows == [("A", 1.0, 0.5), ("B", 2.0, None), ("B", 2.0, None)]
