@@ -64,22 +64,53 @@ def zoned_date(ts: Column | str, zone: Column | str) -> Column:
     return _date_of_micros(local_micros(ts, zone))
 
 
+def exchange_local_micros(ts: Column | str, ticker: Column | str) -> Column:
+    """Wall-clock microseconds of an instant in the symbol's exchange zone.
+
+    One branch per exchange with a literal zone, so each zone's rules are resolved once
+    per task rather than looked up by name for every row.
+    """
+    t = _col(ticker)
+    return (
+        F.when(t.endswith(".HK"), local_micros(ts, HONG_KONG_ZONE))
+        .when(t.endswith(".L"), local_micros(ts, LONDON_ZONE))
+        .otherwise(local_micros(ts, NEW_YORK_ZONE))
+    )
+
+
 def trade_date(ts: Column | str, ticker: Column | str) -> Column:
     """Trading day of a bar: its local date in the symbol's exchange zone."""
-    return zoned_date(ts, exchange_zone(ticker))
+    return _date_of_micros(exchange_local_micros(ts, ticker))
 
 
 def micros_of_day(ts: Column | str, zone: Column | str | None) -> Column:
     return F.pmod(local_micros(ts, zone), F.lit(MICROS_PER_DAY))
 
 
+def _of_day(micros: Column) -> Column:
+    return F.pmod(micros, F.lit(MICROS_PER_DAY))
+
+
+def is_exchange_midnight(ts: Column | str, ticker: Column | str) -> Column:
+    """True when the instant is exactly midnight in the symbol's exchange zone."""
+    return _of_day(exchange_local_micros(ts, ticker)) == 0
+
+
+def exchange_clock_time(ts: Column | str, ticker: Column | str) -> Column:
+    """Clock time in the symbol's exchange zone as HH:MM:SS.SSS."""
+    return _clock_text(_of_day(exchange_local_micros(ts, ticker)))
+
+
 def is_local_midnight(ts: Column | str, zone: Column | str) -> Column:
     return micros_of_day(ts, zone) == 0
 
 
 def clock_time_millis(ts: Column | str, zone: Column | str) -> Column:
     """Local clock time as HH:MM:SS.SSS."""
-    m = micros_of_day(ts, zone)
+    return _clock_text(micros_of_day(ts, zone))
+
+
+def _clock_text(m: Column) -> Column:
     return F.format_string(
         "%02d:%02d:%02d.%03d",
         F.floor(m / MICROS_PER_HOUR).cast("int"),

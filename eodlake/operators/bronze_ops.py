@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.numeric import is_missing, missing_changed
 from eodlake.functions.timefmt import (
-    clock_time_millis,
-    exchange_zone,
-    is_local_midnight,
+    exchange_clock_time,
+    is_exchange_midnight,
     parse_iso_instant,
     truncate_to_millis,
     utc_date,
@@ -169,12 +168,11 @@ WHERE prev_load_date IS NOT NULL AND (
 
 def session_stamped_bars(bronze: DataFrame) -> DataFrame:
     """Bars stamped at a local time other than midnight: taken while a session was open."""
-    zone = exchange_zone(F.col("ticker"))
-    return bronze.where(~is_local_midnight(F.col("date"), zone)).select(
+    return bronze.where(~is_exchange_midnight(F.col("date"), F.col("ticker"))).select(
         "ticker",
         "load_date",
         "date",
-        clock_time_millis(F.col("date"), zone).alias("local_time"),
+        exchange_clock_time(F.col("date"), F.col("ticker")).alias("local_time"),
         "volume",
     )
 
