@@ -209,11 +209,7 @@ def silver_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest well-formed snapshot with the columns it holds."""
-    silver = _t(spark, tables_dir, SILVER_BARS)
-    chosen = validate.resolve_snapshot(silver, None)
-    rows = validate.snapshot_rows(silver, chosen)
-    if rows.isEmpty():
-        raise quality.EmptyInputError(f"Snapshot {chosen} has no rows")
+    rows, _ = validate.scan_snapshot(_t(spark, tables_dir, SILVER_BARS))
     return rows
 
 
@@ -272,6 +268,10 @@ def gold_ticker_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_ops.gold_ticker_summary(_t(spark, tables_dir, GOLD_PRICES))
 
 
+def gold_publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold_ops.gold_publish_history(_t(spark, tables_dir, GOLD_PRICES))
+
+
 def trading_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_ops.trading_day_gaps(_t(spark, tables_dir, GOLD_PRICES))
 
