@@ -28,14 +28,24 @@ LATEST_BRONZE_LOAD_SQL = "SELECT max(load_date) AS latest_load_date FROM bronze_
 
 
 def bronze_load_catalog(bronze: DataFrame) -> DataFrame:
-    """Per load: rows, distinct tickers, bar span, distinct runs and missing closes."""
-    return bronze.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("rows"),
+    """Per load: rows, distinct tickers, bar span, distinct runs and missing closes.
+
+    Rows are first reduced, map-side, to one row per (load, ticker, run); the distinct
+    counts then run over that small table instead of expanding every bar.
+    """
+    per_run = bronze.groupBy("load_date", "ticker", "load_ts").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("date").alias("lo"),
+        F.max("date").alias("hi"),
+        F.count_if(is_missing(F.col("close"))).alias("nc"),
+    )
+    return per_run.groupBy("load_date").agg(
+        F.sum("n").alias("rows"),
         F.count_distinct("ticker").alias("tickers"),
-        F.min("date").alias("first_bar"),
-        F.max("date").alias("last_bar"),
+        F.min("lo").alias("first_bar"),
+        F.max("hi").alias("last_bar"),
         F.count_distinct("load_ts").alias("runs"),
-        F.count_if(is_missing(F.col("close"))).alias("null_close"),
+        F.sum("nc").alias("null_close"),
     )
 
 
@@ -128,10 +138,14 @@ def bronze_restatements(bronze: DataFrame) -> DataFrame:
     A bar is (ticker, exact timestamp). Its loads, each counted once, are ordered by
     load_date then load_ts; a row is reported when the close differs from the previous
     load's by more than 1e-9 relative, or exactly one of the two is missing. The window
-    is partitioned by the bar itself, so no partition grows beyond a bar's loads.
+    is partitioned by the bar itself, so no partition grows beyond a bar's loads; one
+    exchange on the bar key serves both the per-load reduction and the window.
     """
-    per_load = bronze.groupBy("ticker", "date", "load_date", "load_ts").agg(
-        F.first("close").alias("close")
+    per_load = (
+        bronze.select("ticker", "date", "load_date", "load_ts", "close")
+        .repartition("ticker", "date")
+        .groupBy("ticker", "date", "load_date", "load_ts")
+        .agg(F.first("close").alias("close"))
     )
     w = Window.partitionBy("ticker", "date").orderBy(
         "load_date", parse_iso_instant(F.col("load_ts")), "load_ts"
@@ -189,8 +203,9 @@ FROM z WHERE local_ts <> date_trunc('day', local_ts)
 
 def same_day_reruns(bronze: DataFrame) -> DataFrame:
     """Load days run more than once: per run, tickers and rows it carries, and the last run."""
-    per_run = bronze.groupBy("load_date", "load_ts").agg(
-        F.count_distinct("ticker").alias("tickers"), F.count(F.lit(1)).alias("rows")
+    per_ticker = bronze.groupBy("load_date", "load_ts", "ticker").agg(F.count(F.lit(1)).alias("n"))
+    per_run = per_ticker.groupBy("load_date", "load_ts").agg(
+        F.count(F.lit(1)).alias("tickers"), F.sum("n").alias("rows")
     )
     w = Window.partitionBy("load_date")
     ordering = F.struct(parse_iso_instant(F.col("load_ts")), F.col("load_ts"))
