@@ -34,22 +34,27 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def standardize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider bars under bronze column names, extras passed through."""
     return provider_ops.standardize_columns(_t(spark, tables_dir, PROVIDER_BARS))
 
 
 def history_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider bars whose exchange trading day lies in the default run window."""
     return provider_ops.history_range(_t(spark, tables_dir, PROVIDER_BARS))
 
 
 def exchange_trade_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each provider bar's UTC date and exchange trading day, flagged where they differ."""
     return provider_ops.exchange_trade_date(_t(spark, tables_dir, PROVIDER_BARS))
 
 
 def corporate_action_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dividends and splits the provider reports, one per ticker, trading day and kind."""
     return provider_ops.corporate_action_events(_t(spark, tables_dir, PROVIDER_BARS))
 
 
 def provider_history_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: trading-day span, bars, gap bars and exact repeated rows."""
     return provider_ops.provider_history_profile(_t(spark, tables_dir, PROVIDER_BARS))
 
 
@@ -65,44 +70,54 @@ def _requests(spark, tables_dir):
 
 
 def stamp_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's run stamp: ISO load_ts and UTC load_date."""
     return ingest.stamp_load(_t(spark, tables_dir, SYMBOL_REQUESTS)).select("request_id", "load_ts", "load_date")
 
 
 def normalize_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's cleaned symbol items in order, repeats kept."""
     return requests.normalize_symbols(_t(spark, tables_dir, SYMBOL_REQUESTS))
 
 
 def parse_symbol_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's ordered, de-duplicated symbols, the default universe when it names none."""
     reqs, universe, _ = _requests(spark, tables_dir)
     return requests.parse_symbol_requests(reqs, universe)
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's symbol count and status before ingest."""
     reqs, universe, _ = _requests(spark, tables_dir)
     return requests.validate_requests(reqs, universe)
 
 
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every request, the provider's daily bars of its symbols within its window."""
     return requests.price_history(*_requests(spark, tables_dir))
 
 
 def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request symbol flagged by whether the provider has a bar in its window."""
     return requests.symbol_coverage(*_requests(spark, tables_dir))
 
 
 def share_class_fixups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested dot-form share classes the provider lists only in dash form."""
     return requests.share_class_fixups(*_requests(spark, tables_dir))
 
 
 def unknown_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested symbols the provider never lists, with how often and when."""
     return requests.unknown_symbols(*_requests(spark, tables_dir))
 
 
 def symbol_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested symbol: requests, default-universe requests and whether it is listed."""
     return requests.symbol_demand(*_requests(spark, tables_dir))
 
 
 def load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest each load day keeps, from that day's last run."""
     return ingest.load_manifest(*_requests(spark, tables_dir))
 
 
@@ -116,44 +131,54 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest bronze load date over all tickers together."""
     return bronze_ops.latest_bronze_load(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def bronze_load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bronze load: rows, symbols, bar span, runs and missing closes."""
     return bronze_ops.bronze_load_catalog(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def bronze_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose close changed from one load to the next."""
     return bronze_ops.bronze_restatements(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def bronze_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current history: per ticker and UTC day, the bar of the newest load."""
     return bronze_ops.bronze_latest_version(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def bronze_duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars held more than once within one load, with their distinct value tuples."""
     return bronze_ops.bronze_duplicate_bars(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def session_stamped_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars stamped at a local time other than midnight, with that time."""
     return bronze_ops.session_stamped_bars(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def approx_distinct_symbols_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, a HyperLogLog estimate of its distinct symbols."""
     return bronze_ops.approx_distinct_symbols_per_load(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def same_day_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load days run more than once: per run, symbols, rows and the last run."""
     return bronze_ops.same_day_reruns(_t(spark, tables_dir, BRONZE_BARS))
 
 
 def completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load: default-universe symbols present and missing."""
     return bronze_ops.completeness_check(
         _t(spark, tables_dir, BRONZE_BARS), _t(spark, tables_dir, DEFAULT_UNIVERSE)
     )
 
 
 def bronze_provider_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load and ticker: landed close over current provider close, least and greatest."""
     return bronze_ops.bronze_provider_drift(
         _t(spark, tables_dir, BRONZE_BARS), _t(spark, tables_dir, PROVIDER_BARS)
     )
@@ -170,17 +195,20 @@ def curate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curate_silver_exchange_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate the newest bronze load dated by exchange day into a fresh folder; returns it."""
     root = new_run_folder(spark, "silver-exchange")
     _, snapshot = curate.curate_silver(spark, _t(spark, tables_dir, BRONZE_BARS), root, by_exchange_day=True)
     return snapshot
 
 
 def curate_all_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate every bronze load into its own snapshot in a fresh folder; returns them."""
     root = new_run_folder(spark, "silver-all")
     return curate.curate_all_loads(spark, _t(spark, tables_dir, BRONZE_BARS), root)
 
 
 def curate_latest_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's bars from its own newest bronze load, curated."""
     return silver_ops.curate_latest_per_ticker(_t(spark, tables_dir, BRONZE_BARS))
 
 
@@ -196,14 +224,17 @@ def curate_stream_available_now(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def latest_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest well-formed silver snapshot name."""
     return quality.latest_well_formed(_t(spark, tables_dir, SILVER_BARS))
 
 
 def silver_snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silver snapshot: name check, rows, symbols, date span and runs."""
     return silver_ops.silver_snapshot_catalog(_t(spark, tables_dir, SILVER_BARS))
 
 
 def silver_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each well-formed snapshot against the previous: symbols added and dropped, shared bars, restated closes."""
     return silver_ops.silver_snapshot_diff(_t(spark, tables_dir, SILVER_BARS))
 
 
@@ -214,26 +245,32 @@ def silver_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract columns the silver table lacks, in contract order."""
     return quality.check_required_columns(spark, _t(spark, tables_dir, SILVER_BARS))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and checked column: missing values and the first failing column."""
     return quality.check_not_null(_t(spark, tables_dir, SILVER_BARS))
 
 
 def check_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: surplus rows on (ticker, date)."""
     return quality.check_unique_key(_t(spark, tables_dir, SILVER_BARS))
 
 
 def coerce_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silver volume beside its whole-number coercion."""
     return quality.coerce_volume_report(_t(spark, tables_dir, SILVER_BARS))
 
 
 def quality_report_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validation gate over every snapshot: rows, failed check and message."""
     return quality.quality_report_all_snapshots(_t(spark, tables_dir, SILVER_BARS))
 
 
 def range_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and rule: rows breaking price and volume ranges."""
     return quality.range_checks(_t(spark, tables_dir, SILVER_BARS))
 
 
@@ -244,10 +281,12 @@ def validate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows as JSON records for hand-off."""
     return records.records_to_json(_t(spark, tables_dir, SILVER_BARS))
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of bronze, the newest well-formed snapshot and gold, and which are empty."""
     return quality.layer_row_counts(
         _t(spark, tables_dir, BRONZE_BARS), _t(spark, tables_dir, SILVER_BARS), _t(spark, tables_dir, GOLD_PRICES)
     )
@@ -257,26 +296,32 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold keys held more than once: rows, publishes, exact copies, distinct closes."""
     return gold_ops.gold_duplicate_audit(_t(spark, tables_dir, GOLD_PRICES))
 
 
 def gold_dedupe_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold reduced to the newest published version of each key."""
     return gold_ops.gold_dedupe_latest(_t(spark, tables_dir, GOLD_PRICES))
 
 
 def gold_ticker_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gold symbol: span, trading days, rows, publishes and latest close."""
     return gold_ops.gold_ticker_summary(_t(spark, tables_dir, GOLD_PRICES))
 
 
 def gold_publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gold publish: rows, symbols, date span and rows loaded twice."""
     return gold_ops.gold_publish_history(_t(spark, tables_dir, GOLD_PRICES))
 
 
 def trading_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exchange trading days missing inside each symbol's gold history."""
     return gold_ops.trading_day_gaps(_t(spark, tables_dir, GOLD_PRICES))
 
 
 def gold_silver_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: keys, keys already in gold, unpublished keys and matching closes."""
     return gold_ops.gold_silver_reconcile(_t(spark, tables_dir, SILVER_BARS), _t(spark, tables_dir, GOLD_PRICES))
 
 
@@ -284,18 +329,22 @@ def gold_silver_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constituents_from_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Symbol column of each page's first table, one row per member."""
     return constituents.constituents_from_html(_t(spark, tables_dir, LISTING_PAGES))
 
 
 def constituent_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's members as a comma-separated request list."""
     return constituents.constituent_list(_t(spark, tables_dir, LISTING_PAGES))
 
 
 def constituent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members added or removed between consecutive usable fetches of a page."""
     return constituents.constituent_changes(_t(spark, tables_dir, LISTING_PAGES))
 
 
 def universe_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols only on the default universe or only on the newest pages."""
     return constituents.universe_drift(_t(spark, tables_dir, DEFAULT_UNIVERSE), _t(spark, tables_dir, LISTING_PAGES))
 
 

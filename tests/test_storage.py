@@ -207,3 +207,12 @@ def test_feeds_union_by_name_with_missing_extras(spark):
     b = tag_ticker(spark.createDataFrame([(2.0,), (2.0,)], "Close double"), "B")
     rows = sorted(tuple(r) for r in union_feeds(a, b).select("ticker", "Close", "Dividends").collect())
     assert rows == [("A", 1.0, 0.5), ("B", 2.0, None), ("B", 2.0, None)]
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from eodlake.__main__ import available_jobs, main
+
+    assert "bronze_load_catalog" in available_jobs()
+    out = str(tmp_path / "catalog")
+    assert main(["bronze_load_catalog", f"{data_dir}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() > 0
