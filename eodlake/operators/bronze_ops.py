@@ -67,17 +67,13 @@ def approx_distinct_symbols_per_load(bronze: DataFrame, rsd: float = APPROX_DIST
 def bronze_duplicate_bars(bronze: DataFrame) -> DataFrame:
     """Bars held more than once within one load, with their count of distinct value tuples.
 
-    One exchange on the bar key (load_date, ticker, date) serves both aggregates:
-    the per-value grouping is clustered by a subset of its keys already.
+    Exact copies collapse map-side in the partial aggregate on (bar, values) before any
+    exchange, so a bar repeated many times never reaches one task as raw rows; the
+    per-bar totals then come from the reduced rows.
     """
     key = ["load_date", "ticker", "date"]
     values = ["open", "high", "low", "close", "volume"]
-    per_value = (
-        bronze.select(*key, *values)
-        .repartition(*key)
-        .groupBy(*key, *values)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_value = bronze.groupBy(*key, *values).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_value.groupBy(*key)
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_values"))
@@ -138,15 +134,10 @@ def bronze_restatements(bronze: DataFrame) -> DataFrame:
     A bar is (ticker, exact timestamp). Its loads, each counted once, are ordered by
     load_date then load_ts; a row is reported when the close differs from the previous
     load's by more than 1e-9 relative, or exactly one of the two is missing. The window
-    is partitioned by the bar itself, so no partition grows beyond a bar's loads; one
-    exchange on the bar key serves both the per-load reduction and the window.
+    is partitioned by the bar itself, so no partition grows beyond a bar's loads; exact
+    repeats within a load collapse map-side before the window's exchange.
     """
-    per_load = (
-        bronze.select("ticker", "date", "load_date", "load_ts", "close")
-        .repartition("ticker", "date")
-        .groupBy("ticker", "date", "load_date", "load_ts")
-        .agg(F.first("close").alias("close"))
-    )
+    per_load = bronze.groupBy("ticker", "date", "load_date", "load_ts").agg(F.first("close").alias("close"))
     w = Window.partitionBy("ticker", "date").orderBy(
         "load_date", parse_iso_instant(F.col("load_ts")), "load_ts"
     )
