@@ -37,7 +37,10 @@ def spark(tmp_path_factory):
         app_name="eodlake-tests",
         master="local[*]",
         shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false"},
+        extra={
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

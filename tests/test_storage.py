@@ -216,3 +216,19 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     out = str(tmp_path / "catalog")
     assert main(["bronze_load_catalog", f"{data_dir}/sf0.001", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_catalog_table_append_creates_then_appends(spark, tmp_path):
+    from eodlake.sources.gold import append_gold_table
+    from eodlake.operators.gold_ops import to_gold_names
+    from eodlake.operators.quality import validate_snapshot
+
+    rows = to_gold_names(validate_snapshot(_silver(spark, CLEAN).drop("load_date")))
+    table = "gold_prices_catalog_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    assert append_gold_table(spark, rows, table, str(tmp_path / "catalog_gold")) == 2
+    assert append_gold_table(spark, rows, table, str(tmp_path / "catalog_gold")) == 2
+    assert spark.table(table).count() == 4
+    with pytest.raises(RuntimeError):
+        append_gold_table(spark, rows.limit(0), table, str(tmp_path / "catalog_gold"))
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
