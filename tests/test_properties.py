@@ -92,3 +92,31 @@ def test_volume_coercion_matches_the_rule(spark, values):
         return int(v)
 
     assert got == [rule(v) for v in values]
+
+
+def test_dense_positions_number_rows_in_order_across_partitions(spark):
+    from eodlake.operators.util import dense_positions
+
+    # Made-up positions with gaps, spread over many partitions.
+    values = [(p * 7 + 3, f"S{p}") for p in range(1000)]
+    frame = spark.createDataFrame(values, "pos long, ticker string").repartition(13)
+    numbered = dense_positions(frame.withColumnRenamed("pos", "order"), "order", "pos")
+    got = sorted((r["order"], r["pos"]) for r in numbered.collect())
+    assert [p for _, p in got] == list(range(1, 1001))
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir):
+    from eodlake.plans import jobs
+
+    tables = f"{data_dir}/odd"
+    names = ["bronze_latest_version", "gold_ticker_summary", "silver_snapshot_diff", "parse_symbol_requests",
+             "constituent_changes", "trading_day_gaps"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results[n] = {name: sorted(map(repr, getattr(jobs, name)(spark, tables).collect())) for name in names}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results["1"] == results["7"]
