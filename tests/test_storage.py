@@ -232,3 +232,14 @@ def test_catalog_table_append_creates_then_appends(spark, tmp_path):
     with pytest.raises(RuntimeError):
         append_gold_table(spark, rows.limit(0), table, str(tmp_path / "catalog_gold"))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_stream_reads_the_bronze_layout_and_skips_manifests(spark, tmp_path):
+    root = str(tmp_path / "bronze")
+    day = dt.date(2025, 2, 1)
+    bronze_store.write_bronze(_bronze_rows(spark, ["A", "0700"], day), root)
+    bronze_store.write_manifests(
+        spark.createDataFrame([(day, 1, ["A"], ["A"], "2024-01-01", "2025-01-01", "1d", "x")], schemas.MANIFEST), root
+    )
+    out = curate_available_now(spark, root, str(tmp_path / "silver"), str(tmp_path / "ckpt"))
+    assert sorted((r["ticker"], r["load_date"]) for r in out.collect()) == [("0700", day), ("A", day)]
