@@ -116,6 +116,13 @@ def symbol_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.symbol_demand(*_requests(spark, tables_dir))
 
 
+def universe_listing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each default-universe symbol: listed or not, trading-day span and bars."""
+    return requests.universe_listing_status(
+        _t(spark, tables_dir, DEFAULT_UNIVERSE), _t(spark, tables_dir, PROVIDER_BARS)
+    )
+
+
 def load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifest each load day keeps, from that day's last run."""
     return ingest.load_manifest(*_requests(spark, tables_dir))
