@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.operators.silver_ops import curate_all, curate_load, resolve_bronze_load
+from eodlake.operators.silver_ops import curate, curate_all, resolve_bronze_load
 from eodlake.sources import silver as silver_store
 
 
@@ -26,8 +26,8 @@ def curate_silver(
     replacing only that snapshot, and returned as read back from storage.
     """
     chosen = resolve_bronze_load(bronze, load_date)
-    snapshot = curate_load(bronze, chosen, by_exchange_day)
-    silver_store.write_snapshot(snapshot, silver_root, chosen)
+    rows = bronze.where(F.col("load_date") == F.lit(dt.date.fromisoformat(chosen)))
+    silver_store.write_snapshot(curate(rows, by_exchange_day), silver_root, chosen)
     written = silver_store.read_snapshot(spark, silver_root, chosen)
     return chosen, written.orderBy("ticker", "date")
 

@@ -255,3 +255,23 @@ def test_unfinished_gold_version_is_ignored_and_skipped(spark, tmp_path):
     publish.gold_upsert_snapshot(spark, _silver(spark, CLEAN[:1]), root)
     assert gold_store.current_version(spark, root) == 2
     assert gold_store.read_gold(spark, root).count() == 2
+
+
+def test_snapshot_files_keep_ticker_date_order(spark, data_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from eodlake.sources.tables import read_table
+
+    root = str(tmp_path / "silver")
+    used, snapshot = curate.curate_silver(spark, read_table(spark, f"{data_dir}/sf0.01", "bronze_bars"), root)
+    files = glob.glob(f"{root}/load_date={used}/*.parquet")
+    assert files
+    total = 0
+    for f in files:
+        rows = pq.read_table(f, columns=["ticker", "date"]).to_pylist()
+        keys = [(r["ticker"], r["date"]) for r in rows]
+        assert keys == sorted(keys)
+        total += len(rows)
+    assert total == snapshot.count()
