@@ -120,3 +120,28 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results["1"] == results["7"]
+
+
+DAY0 = dt.date(2024, 1, 1)
+DAYS = st.integers(min_value=-40, max_value=800).map(lambda n: DAY0 + dt.timedelta(days=n))
+# Made-up windows (some empty or reversed, some far wider than the data) and points.
+WINDOWS = st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), DAYS, DAYS), min_size=1, max_size=8)
+POINTS = st.lists(st.tuples(st.sampled_from(["A", "B"]), DAYS), min_size=0, max_size=25)
+
+
+@SETTINGS
+@given(WINDOWS, POINTS, st.booleans())
+def test_window_joins_match_brute_force(spark, windows, points, wide):
+    from eodlake.operators.util import window_join, windows_with_points
+
+    if wide:
+        windows = windows + [("A", dt.date(1900, 1, 1), dt.date(2200, 1, 1))]
+    w = spark.createDataFrame([(i, k, s, e) for i, (k, s, e) in enumerate(windows)], "wid int, ticker string, s date, e date")
+    p = spark.createDataFrame(points, "ticker string, day date") if points else spark.createDataFrame([], "ticker string, day date")
+    pairs = sorted(
+        (i, d) for i, (k, s, e) in enumerate(windows) for (pk, d) in points if pk == k and s <= d < e
+    )
+    got = sorted((r["wid"], r["day"]) for r in window_join(w, p, "ticker", "s", "e", "day").collect())
+    assert got == pairs
+    hit = sorted({i for i, _ in pairs})
+    assert sorted(r["wid"] for r in windows_with_points(w, p, "ticker", "s", "e", "day").collect()) == hit
