@@ -145,3 +145,25 @@ def test_window_joins_match_brute_force(spark, windows, points, wide):
     assert got == pairs
     hit = sorted({i for i, _ in pairs})
     assert sorted(r["wid"] for r in windows_with_points(w, p, "ticker", "s", "e", "day").collect()) == hit
+
+
+INSTANTS = st.datetimes(
+    min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2035, 12, 31), timezones=st.just(dt.timezone.utc)
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["ABCD", "ABCD.L", "0001.HK", "^IDX"]), INSTANTS), min_size=1, max_size=10))
+def test_stamps_and_trading_days_match_python(spark, bars):
+    from zoneinfo import ZoneInfo
+
+    from eodlake.functions.timefmt import iso_utc, trade_date, utc_date
+
+    zones = {"L": "Europe/London", "HK": "Asia/Hong_Kong"}
+    frame = spark.createDataFrame(bars, "ticker string, ts timestamp")
+    got = frame.select(iso_utc(F.col("ts")), trade_date(F.col("ts"), F.col("ticker")), utc_date(F.col("ts"))).collect()
+    for (ticker, ts), (stamp, day, udate) in zip(bars, got):
+        zone = zones.get(ticker.rsplit(".", 1)[-1] if "." in ticker else "", "America/New_York")
+        assert stamp == ts.isoformat()
+        assert day == ts.astimezone(ZoneInfo(zone)).date()
+        assert udate == ts.date()

@@ -275,3 +275,18 @@ def test_snapshot_files_keep_ticker_date_order(spark, data_dir, tmp_path):
         assert keys == sorted(keys)
         total += len(rows)
     assert total == snapshot.count()
+
+
+def test_a_run_without_bars_replaces_nothing(spark, tmp_path):
+    prov = spark.createDataFrame(
+        [("A", dt.datetime(2024, 3, 1, 5, tzinfo=UTC), 1.0, 1.0, 1.0, 1.0, 5, 0.0, 0.0)], schemas.PROVIDER
+    )
+    universe = spark.createDataFrame([(0, "A")], "pos long, ticker string")
+    reqs = _requests(spark, [
+        (1, dt.datetime(2026, 1, 5, 9, tzinfo=UTC), "A", "2024-03-01", "2024-03-10", "1d"),
+        (2, dt.datetime(2026, 1, 5, 18, tzinfo=UTC), "A", "2025-03-01", "2025-03-10", "1d"),
+    ])
+    landed = ingest.ingest_bronze(spark, reqs, universe, prov, str(tmp_path / "bronze")).collect()
+    assert [(r["ticker"], r["load_ts"]) for r in landed] == [("A", "2026-01-05T09:00:00+00:00")]
+    manifest = bronze_store.read_manifests(spark, str(tmp_path / "bronze")).collect()
+    assert [(m["request_id"], m["tickers"], m["uploaded"]) for m in manifest] == [(2, ["A"], [])]
