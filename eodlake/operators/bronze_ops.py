@@ -260,15 +260,14 @@ FROM (SELECT DISTINCT load_date FROM bronze_bars) l CROSS JOIN u LEFT JOIN p USI
 def bronze_provider_drift(bronze: DataFrame, provider: DataFrame) -> DataFrame:
     """Per load and ticker: matched bars and the range of landed close / provider close.
 
-    Both sides keep only valid closes. The provider side collapses exact repeats by its
-    bar key (ticker, millisecond timestamp), which also hash-partitions it for the
-    join; matched bars are then reduced per (load_date, ticker, date) without another
-    exchange before the small per-ticker aggregate.
+    Both sides keep only valid closes. The provider side collapses exact repeats of
+    (ticker, millisecond timestamp, close) map-side; matched bars are reduced per
+    (load_date, ticker, date) before the small per-ticker aggregate.
     """
     prov = (
         provider.where(F.col("Close").isNotNull() & ~F.isnan("Close"))
         .select("ticker", truncate_to_millis(F.col("Date")).alias("date"), F.col("Close").alias("pclose"))
-        .dropDuplicates(["ticker", "date"])
+        .distinct()
     )
     landed = bronze.where(F.col("close").isNotNull() & ~F.isnan("close")).select(
         "load_date", "ticker", "date", "close"
