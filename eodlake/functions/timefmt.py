@@ -59,11 +59,6 @@ def utc_date(ts: Column | str) -> Column:
     return _date_of_micros(local_micros(ts, None))
 
 
-def zoned_date(ts: Column | str, zone: Column | str) -> Column:
-    """Calendar date of an instant in the given zone, with daylight saving rules."""
-    return _date_of_micros(local_micros(ts, zone))
-
-
 def exchange_local_micros(ts: Column | str, ticker: Column | str) -> Column:
     """Wall-clock microseconds of an instant in the symbol's exchange zone.
 
@@ -101,10 +96,6 @@ def exchange_clock_time(ts: Column | str, ticker: Column | str) -> Column:
     return _clock_text(_of_day(exchange_local_micros(ts, ticker)))
 
 
-def is_local_midnight(ts: Column | str, zone: Column | str) -> Column:
-    return micros_of_day(ts, zone) == 0
-
-
 def clock_time_millis(ts: Column | str, zone: Column | str) -> Column:
     """Local clock time as HH:MM:SS.SSS."""
     return _clock_text(micros_of_day(ts, zone))
