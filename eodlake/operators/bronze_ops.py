@@ -296,3 +296,30 @@ SELECT b.load_date, b.ticker, count(DISTINCT b.date) AS matched,
 FROM b JOIN p ON b.ticker = p.ticker AND b.date = p.date
 GROUP BY b.load_date, b.ticker
 """
+
+
+def audit_manifests(bronze: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Check each load day's manifest against the bronze rows of that day.
+
+    Per load_date with a manifest: the symbols its last run uploaded, how many of those
+    have no bronze rows that day (should be 0), the symbols landed that day, and how
+    many landed symbols the manifest does not name as uploaded (earlier runs of the day
+    can leave such symbols; a last run that re-fetched them replaces them). Bronze is
+    reduced to distinct (load_date, ticker) pairs before it meets the manifests.
+    """
+    landed = bronze.select("load_date", "ticker").distinct().withColumn("landed", F.lit(True))
+    uploaded = manifests.select("load_date", F.explode("uploaded").alias("ticker")).withColumn(
+        "uploaded", F.lit(True)
+    )
+    days = manifests.select("load_date").distinct()
+    both = landed.join(uploaded, ["load_date", "ticker"], "full").join(days, "load_date", "left_semi")
+    figures = both.groupBy("load_date").agg(
+        F.count_if(F.col("uploaded").isNotNull()).alias("uploaded"),
+        F.count_if(F.col("uploaded").isNotNull() & F.col("landed").isNull()).alias("uploaded_missing"),
+        F.count_if(F.col("landed").isNotNull()).alias("landed"),
+        F.count_if(F.col("landed").isNotNull() & F.col("uploaded").isNull()).alias("landed_not_in_manifest"),
+    )
+    names = ["uploaded", "uploaded_missing", "landed", "landed_not_in_manifest"]
+    return days.join(figures, "load_date", "left").select(
+        "load_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names]
+    )

@@ -290,3 +290,20 @@ def test_a_run_without_bars_replaces_nothing(spark, tmp_path):
     assert [(r["ticker"], r["load_ts"]) for r in landed] == [("A", "2026-01-05T09:00:00+00:00")]
     manifest = bronze_store.read_manifests(spark, str(tmp_path / "bronze")).collect()
     assert [(m["request_id"], m["tickers"], m["uploaded"]) for m in manifest] == [(2, ["A"], [])]
+
+
+def test_manifest_audit_after_an_ingest(spark, data_dir, tmp_path):
+    from eodlake.operators.bronze_ops import audit_manifests
+    from eodlake.sources.tables import read_table
+
+    tables = f"{data_dir}/sf0.01"
+    root = str(tmp_path / "bronze")
+    bronze = ingest.ingest_bronze(
+        spark, read_table(spark, tables, "symbol_requests"), read_table(spark, tables, "default_universe"),
+        read_table(spark, tables, "provider_bars"), root,
+    )
+    manifests = bronze_store.read_manifests(spark, root)
+    audit = audit_manifests(bronze, manifests).collect()
+    assert len(audit) == manifests.count()
+    assert all(r["uploaded_missing"] == 0 for r in audit)
+    assert all(r["landed"] >= r["uploaded"] for r in audit)
