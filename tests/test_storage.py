@@ -307,3 +307,28 @@ def test_manifest_audit_after_an_ingest(spark, data_dir, tmp_path):
     assert len(audit) == manifests.count()
     assert all(r["uploaded_missing"] == 0 for r in audit)
     assert all(r["landed"] >= r["uploaded"] for r in audit)
+
+
+def test_manifest_keeps_request_order_and_skips_symbols_without_bars(spark):
+    prov = spark.createDataFrame(
+        [("A", dt.datetime(2024, 3, 1, 5, tzinfo=UTC), 1.0, 1.0, 1.0, 1.0, 5, 0.0, 0.0),
+         ("B", dt.datetime(2024, 3, 1, 5, tzinfo=UTC), 1.0, 1.0, 1.0, 1.0, 5, 0.0, 0.0)],
+        schemas.PROVIDER,
+    )
+    universe = spark.createDataFrame([(0, "A")], "pos long, ticker string")
+    reqs = _requests(spark, [
+        (1, dt.datetime(2026, 1, 5, 9, tzinfo=UTC), "B,X,A", "2024-03-01", "2024-03-10", "1d"),
+        (2, dt.datetime(2026, 1, 6, 9, tzinfo=UTC), " , ", None, None, "1d"),
+    ])
+    rows = {r["request_id"]: (r["tickers"], r["uploaded"]) for r in ingest.load_manifest(reqs, universe, prov).collect()}
+    assert rows == {1: (["B", "X", "A"], ["B", "A"]), 2: ([], [])}
+
+
+def test_publishing_an_empty_snapshot_fails_and_leaves_gold(spark, tmp_path):
+    from eodlake.operators.quality import EmptyInputError
+
+    root = str(tmp_path / "gold")
+    publish.publish_gold(spark, _silver(spark, CLEAN), root)
+    with pytest.raises(EmptyInputError):
+        publish.publish_gold(spark, _silver(spark, CLEAN), root, "2099-01-01")
+    assert gold_store.read_gold(spark, root).count() == 2
