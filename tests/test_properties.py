@@ -167,3 +167,30 @@ def test_stamps_and_trading_days_match_python(spark, bars):
         assert stamp == ts.isoformat()
         assert day == ts.astimezone(ZoneInfo(zone)).date()
         assert udate == ts.date()
+
+
+def test_jobs_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from eodlake.plans import jobs
+
+    tables = f"{data_dir}/odd"
+    names = ["exchange_trade_date", "session_stamped_bars", "stamp_load", "bronze_latest_version",
+             "history_range", "corporate_action_events", "validate_requests", "same_day_reruns"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for tz in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = {
+                name: sorted(repr(tuple(instant_key(v) for v in r)) for r in getattr(jobs, name)(spark, tables).collect())
+                for name in names
+            }
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results["UTC"] == results["America/Los_Angeles"]
+
+
+def instant_key(v):
+    """Instants compare as epoch seconds, whatever zone the session renders them in."""
+    if isinstance(v, dt.datetime):
+        return v.timestamp()
+    return v
