@@ -57,6 +57,32 @@ FROM bronze_bars GROUP BY load_date
 """
 
 
+def bronze_symbol_catalog(bronze: DataFrame) -> DataFrame:
+    """Per ticker over all loads: loads, runs, rows, bar span and its newest load.
+
+    Rows are reduced map-side to one per (ticker, load, run) first, so a ticker with a
+    long landed history is combined before any exchange.
+    """
+    per_run = bronze.groupBy("ticker", "load_date", "load_ts").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi")
+    )
+    return per_run.groupBy("ticker").agg(
+        F.count_distinct("load_date").alias("loads"),
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("n").alias("rows"),
+        F.min("lo").alias("first_bar"),
+        F.max("hi").alias("last_bar"),
+        F.max("load_date").alias("latest_load_date"),
+    )
+
+
+BRONZE_SYMBOL_CATALOG_SQL = """
+SELECT ticker, count(DISTINCT load_date) AS loads, count(DISTINCT (load_date, load_ts)) AS runs,
+       count(*) AS rows, min(date) AS first_bar, max(date) AS last_bar, max(load_date) AS latest_load_date
+FROM bronze_bars GROUP BY ticker
+"""
+
+
 def approx_distinct_symbols_per_load(bronze: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
     """Per load, a HyperLogLog++ estimate of its distinct tickers; mergeable map-side."""
     return bronze.groupBy("load_date").agg(

@@ -147,6 +147,11 @@ def bronze_load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_ops.bronze_load_catalog(_t(spark, tables_dir, BRONZE_BARS))
 
 
+def bronze_symbol_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker over all bronze loads: loads, runs, rows, bar span and newest load."""
+    return bronze_ops.bronze_symbol_catalog(_t(spark, tables_dir, BRONZE_BARS))
+
+
 def bronze_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose close changed from one load to the next."""
     return bronze_ops.bronze_restatements(_t(spark, tables_dir, BRONZE_BARS))
