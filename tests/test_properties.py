@@ -194,3 +194,37 @@ def instant_key(v):
     if isinstance(v, dt.datetime):
         return v.timestamp()
     return v
+
+
+TEXT_VOLUMES = st.one_of(
+    st.integers(min_value=-(10**12), max_value=10**12).map(str),
+    st.floats(allow_nan=True, allow_infinity=True, width=64).map(repr),
+    st.sampled_from(["", "n/a", " 42 ", "1e3", "-3.9", "12.7", "9" * 25]),
+)
+
+
+@SETTINGS
+@given(st.lists(TEXT_VOLUMES, min_size=1, max_size=8))
+def test_text_volume_coercion_matches_the_rule(spark, values):
+    from pyspark.sql import types as T
+
+    frame = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in frame.select(coerce_volume(F.col("v"), T.StringType())).collect()]
+
+    def rule(text):
+        try:
+            whole = int(text.strip())
+            return whole if -(2**63) <= whole < 2**63 else _from_float(text)
+        except ValueError:
+            return _from_float(text)
+
+    def _from_float(text):
+        try:
+            v = float(text)
+        except ValueError:
+            return 0
+        if math.isnan(v) or math.isinf(v) or not (-(2**63) <= v < 2**63):
+            return 0
+        return int(v)
+
+    assert got == [rule(v) for v in values]
