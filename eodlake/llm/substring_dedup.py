@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.llm.fixed_filter import key_filter, passes
-from eodlake.llm.words import longs, mix, slices, split_words, windows
+from eodlake.llm.words import longs, mix, ranges, slices, split_words, windows
 from eodlake.session import checkpoint_root
 from eodlake.sources.tables import read_table
 
@@ -69,11 +69,13 @@ def window_symbols(first: np.ndarray, words: np.ndarray, size: int) -> tuple[np.
         return start, words[:0], words[:0]
     hashes = windows(words, size)
     symbols, low, high = recompress(first, words)
-    usable = (low >= 0) & (high - low < size)
+    usable = (low >= 0) & (high < len(words)) & (high - low < size)
+    symbols, low, high = symbols[usable], low[usable], high[usable]
+    # Short symbols recur by chance, so each is told apart by all the words on which it depends.
+    symbols = mix(symbols + ranges(words, low, high + 1))
     value, span = np.zeros(len(words), np.uint64), np.full(len(words), size)
     # Among symbols that depend on words from the same one on, the one with the shortest reach counts.
-    order = np.flatnonzero(usable)[::-1]
-    value[low[order]], span[low[order]] = symbols[order], (high - low)[order]
+    value[low[::-1]], span[low[::-1]] = symbols[::-1], (high - low)[::-1]
     best = np.zeros(len(hashes), np.uint64)
     for offset in range(size):
         part = slice(offset, offset + len(hashes))
@@ -106,7 +108,9 @@ def _repeated_windows(size: int, broadcast):
             found = passes(broadcast.value, symbol)
             row = np.searchsorted(words.first, start[found], side="right") - 1
             place = (np.asarray(batch["version"])[row] << 32) + start[found] - words.first[row]
-            yield pa.record_batch([longs(window[found]), batch["doc"].take(pa.array(row)), pa.array(place)], ["window", "doc", "place"])
+            again = np.ones(len(row), bool)
+            again[np.unique(window[found] + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]] = False
+            yield pa.record_batch([longs(window[found]), batch["doc"].take(pa.array(row)), pa.array(place), pa.array(again)], ["window", "doc", "place", "again"])
 
     return run
 
@@ -150,8 +154,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``kept_text``, which is the whole text where nothing was removed.
 
     A null text has no words and stays null. Rows with a null id are left as they are and
-    do not make others repeats. Exact copies of a row count as that row. Another text under
-    the same id counts as one more document with that id.
+    do not make others repeats. Exact copies of a row count as that row, and several texts
+    under one id are not earlier than one another.
 
     Only windows whose symbol occurs more than once in the corpus are compared; a filter of
     fixed size carries those symbols to the workers, and what passes by chance is told
@@ -167,11 +171,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     symbols = named.select("text").mapInArrow(_symbols(size), "symbol long, n long")
     repeated = symbols.groupBy("symbol").agg(F.sum("n").alias("n")).where("n > 1").select("symbol")
     table = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
-    found = named.mapInArrow(_repeated_windows(size, table), "window long, doc long, place long")
-    earliest = found.groupBy("window").agg(F.min(F.struct("doc", "place")).alias("earliest"), F.count("doc").alias("n"))
+    found = named.mapInArrow(_repeated_windows(size, table), "window long, doc long, place long, again boolean")
+    earliest = found.groupBy("window").agg(F.min("doc").alias("earliest"))
     starts = (
-        found.join(earliest.where("n > 1"), "window")
-        .where(F.struct("doc", "place") != F.col("earliest"))
+        found.join(earliest, "window")
+        .where("doc != earliest OR again")
         .groupBy("doc", F.shiftright("place", 32).alias("version"))
         .agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts"))
     )

@@ -100,6 +100,14 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def ranges(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each start up to its end."""
+    up, down = _power(len(hashes))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of text, one row at least."""
     for batch in batches:
