@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the output")
+    parser.add_argument("--load-date", default=None, help="load or snapshot to work on, for jobs that take one")
     args = parser.parse_args(argv)
     catalog = available_jobs()
     if args.list:
@@ -43,10 +44,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and output are required")
     if args.job not in catalog:
         parser.error(f"unknown job {args.job!r}; see --list")
+    options = {"load_date": args.load_date} if args.load_date else {}
+    if options and "load_date" not in inspect.signature(catalog[args.job]).parameters:
+        parser.error(f"{args.job} takes no load date")
     from eodlake.session import build_session
 
     spark = build_session(app_name=f"eodlake-{args.job}", master=args.master)
-    catalog[args.job](spark, args.tables_dir).write.mode(args.mode).parquet(args.output)
+    catalog[args.job](spark, args.tables_dir, **options).write.mode(args.mode).parquet(args.output)
     return 0
 
 

@@ -29,8 +29,12 @@ def finite_or_null(c: Column) -> Column:
 
 
 def differs_relative(a: Column, b: Column, tol: float = RELATIVE_TOLERANCE) -> Column:
-    """True when two numbers differ by more than ``tol`` relative to the larger magnitude."""
-    return F.abs(a - b) > F.lit(tol) * F.greatest(F.abs(a), F.abs(b))
+    """True when two numbers differ by more than ``tol`` relative to the larger magnitude.
+
+    An infinity differs from everything but itself.
+    """
+    larger = F.greatest(F.abs(a), F.abs(b))
+    return F.when(larger == float("inf"), a != b).otherwise(F.abs(a - b) > F.lit(tol) * larger)
 
 
 def missing_changed(a: Column, b: Column, tol: float = RELATIVE_TOLERANCE) -> Column:

@@ -145,11 +145,11 @@ def parse_iso_instant(text: Column | str) -> Column:
 
 def is_iso_day(text: Column | str) -> Column:
     """Shape check for ``YYYY-MM-DD``: four, two and two digits, not a calendar check."""
-    return F.coalesce(_col(text).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+    return F.coalesce(_col(text).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(False))
 
 
 # A snapshot folder name: the path ends in load_date=YYYY-MM-DD, with an optional slash.
-_SNAPSHOT_PATH = r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/?$"
+_SNAPSHOT_PATH = r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/?\z"
 
 
 def partition_date_from_path(path: Column | str) -> Column:

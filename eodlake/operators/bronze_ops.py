@@ -298,7 +298,7 @@ def bronze_provider_drift(bronze: DataFrame, provider: DataFrame) -> DataFrame:
     landed = bronze.where(F.col("close").isNotNull() & ~F.isnan("close")).select(
         "load_date", "ticker", "date", "close"
     )
-    pairs = landed.join(prov, ["ticker", "date"]).withColumn("ratio", F.col("close") / F.col("pclose"))
+    pairs = landed.join(prov, ["ticker", "date"]).withColumn("ratio", F.try_divide("close", "pclose"))
     per_bar = pairs.groupBy("load_date", "ticker", "date").agg(
         F.min("ratio").alias("lo"), F.max("ratio").alias("hi")
     )
@@ -349,3 +349,27 @@ def audit_manifests(bronze: DataFrame, manifests: DataFrame) -> DataFrame:
     return days.join(figures, "load_date", "left").select(
         "load_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names]
     )
+
+
+def manifest_findings(bronze: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Every symbol on which a load day's manifests and its landed bars disagree.
+
+    ``not_landed``: named as uploaded without bars that day. ``not_in_manifest``: landed, but no
+    manifest of that day names it. ``no_manifest``: landed on a day without a manifest.
+    """
+    landed = bronze.select("load_date", "ticker").distinct().withColumn("landed", F.lit(True))
+    named = manifests.select("load_date", F.explode("uploaded").alias("ticker")).where("ticker IS NOT NULL").distinct()
+    days = manifests.select("load_date", F.lit(True).alias("has_manifest")).distinct()
+    both = landed.join(named.withColumn("named", F.lit(True)), ["load_date", "ticker"], "full").where("landed IS NULL OR named IS NULL")
+    finding = F.when(F.col("landed").isNull(), "not_landed").when(F.col("has_manifest").isNull(), "no_manifest").otherwise("not_in_manifest")
+    return both.join(days, "load_date", "left").select("load_date", "ticker", finding.alias("finding"))
+
+
+MANIFEST_FINDINGS_SQL = """
+WITH landed AS (SELECT DISTINCT load_date, ticker FROM bronze_bars),
+named AS (SELECT DISTINCT load_date, unnest(uploaded) AS ticker FROM run_manifests)
+SELECT load_date, ticker, 'not_landed' AS finding FROM (SELECT * FROM named WHERE ticker IS NOT NULL EXCEPT SELECT * FROM landed)
+UNION ALL
+SELECT load_date, ticker, CASE WHEN load_date IN (SELECT load_date FROM run_manifests) THEN 'not_in_manifest' ELSE 'no_manifest' END
+FROM (SELECT * FROM landed EXCEPT SELECT * FROM named)
+"""

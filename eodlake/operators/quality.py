@@ -122,13 +122,13 @@ def gate_message(null_counts: dict[str, int], surplus: int) -> tuple[str | None,
 
 def quality_report_all_snapshots(silver: DataFrame) -> DataFrame:
     """The gate over every snapshot at once: rows, first failing check and its message."""
-    p = snapshot_profile(silver, ["load_date"])
     missing = [c for _, c in missing_contract_columns(silver)]
     if missing:
-        return p.select(
+        return silver.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows")).select(
             "load_date", "rows", F.lit("columns").alias("failed_check"),
             F.lit(f"Missing columns: {missing}").alias("message"),
         )
+    p = snapshot_profile(silver, ["load_date"])
     failed = (
         F.when(F.col("null_ticker") > 0, F.lit("nulls"))
         .when(F.col("null_date") > 0, F.lit("nulls"))

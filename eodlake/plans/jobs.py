@@ -19,9 +19,12 @@ from eodlake.sources.tables import (
     GOLD_PRICES,
     LISTING_PAGES,
     PROVIDER_BARS,
+    RUN_MANIFESTS,
     SILVER_BARS,
     SYMBOL_REQUESTS,
+    is_folder,
     read_table,
+    table_path,
 )
 from eodlake.streaming.curate_stream import curate_available_now
 
@@ -199,17 +202,17 @@ def bronze_provider_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Curation
 
 
-def curate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curate_silver(spark: SparkSession, tables_dir: str, load_date: str | None = None) -> DataFrame:
     """Curate the newest bronze load into a fresh silver folder; returns the snapshot."""
     root = new_run_folder(spark, "silver")
-    _, snapshot = curate.curate_silver(spark, _t(spark, tables_dir, BRONZE_BARS), root)
+    _, snapshot = curate.curate_silver(spark, _t(spark, tables_dir, BRONZE_BARS), root, load_date)
     return snapshot
 
 
-def curate_silver_exchange_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curate_silver_exchange_dates(spark: SparkSession, tables_dir: str, load_date: str | None = None) -> DataFrame:
     """Curate the newest bronze load dated by exchange day into a fresh folder; returns it."""
     root = new_run_folder(spark, "silver-exchange")
-    _, snapshot = curate.curate_silver(spark, _t(spark, tables_dir, BRONZE_BARS), root, by_exchange_day=True)
+    _, snapshot = curate.curate_silver(spark, _t(spark, tables_dir, BRONZE_BARS), root, load_date, by_exchange_day=True)
     return snapshot
 
 
@@ -225,11 +228,19 @@ def curate_latest_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curate_stream_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed bronze file through curation into a fresh folder, then stop."""
-    run = new_run_folder(spark, "silver-stream")
-    return curate_available_now(
-        spark, tables_dir, f"{run}/silver", f"{run}/checkpoint", file_glob=f"{BRONZE_BARS}.parquet"
-    )
+    """Stream the landed bronze table through curation into a fresh folder, then stop.
+
+    A folder of part files is streamed itself. A single file can't be a stream's source,
+    so its folder is streamed and the other tables' files in there are left out.
+    """
+    run, bronze = new_run_folder(spark, "silver-stream"), table_path(tables_dir, BRONZE_BARS)
+    source, only = (bronze, None) if is_folder(spark, bronze) else (tables_dir, f"{BRONZE_BARS}.parquet")
+    return curate_available_now(spark, source, f"{run}/silver", f"{run}/checkpoint", file_glob=only)
+
+
+def manifest_bronze_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols on which a load day's manifests and its landed bars disagree."""
+    return bronze_ops.manifest_findings(_t(spark, tables_dir, BRONZE_BARS), _t(spark, tables_dir, RUN_MANIFESTS))
 
 
 # Silver snapshots
@@ -250,9 +261,9 @@ def silver_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_ops.silver_snapshot_diff(_t(spark, tables_dir, SILVER_BARS))
 
 
-def silver_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest well-formed snapshot with the columns it holds."""
-    rows, _ = validate.scan_snapshot(_t(spark, tables_dir, SILVER_BARS))
+def silver_scan(spark: SparkSession, tables_dir: str, load_date: str | None = None) -> DataFrame:
+    """The named or else the newest well-formed snapshot with the columns it holds."""
+    rows, _ = validate.scan_snapshot(_t(spark, tables_dir, SILVER_BARS), load_date)
     return rows
 
 
@@ -286,9 +297,9 @@ def range_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.range_checks(_t(spark, tables_dir, SILVER_BARS))
 
 
-def validate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gate the newest well-formed snapshot; raises with the gate's message on failure."""
-    validated, _ = validate.validate_silver(_t(spark, tables_dir, SILVER_BARS))
+def validate_silver(spark: SparkSession, tables_dir: str, load_date: str | None = None) -> DataFrame:
+    """Gate the named or else the newest well-formed snapshot; raises with the gate's message on failure."""
+    validated, _ = validate.validate_silver(_t(spark, tables_dir, SILVER_BARS), load_date)
     return validated
 
 
@@ -327,6 +338,11 @@ def gold_publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_ops.gold_publish_history(_t(spark, tables_dir, GOLD_PRICES))
 
 
+def price_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return, 20-day average and volatility, and drawdown of each gold symbol."""
+    return gold_ops.price_indicators(_t(spark, tables_dir, GOLD_PRICES))
+
+
 def trading_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exchange trading days missing inside each symbol's gold history."""
     return gold_ops.trading_day_gaps(_t(spark, tables_dir, GOLD_PRICES))

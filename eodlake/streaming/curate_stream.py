@@ -10,6 +10,7 @@ landed, in bounded micro-batches, and then stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eodlake import schemas
@@ -39,6 +40,8 @@ def curate_available_now(
     Returns the sink's contents as read back through its commit log.
     """
     curated = curate(bronze_stream(spark, source, file_glob), keep=["load_date"])
+    # Else every task would write a file for each load date in its batch.
+    curated = curated.repartition("load_date", F.pmod(F.xxhash64("ticker"), F.lit(4)))
     query = (
         curated.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
