@@ -47,10 +47,11 @@ class Encoder(dict):
         self.ids = {as_bytes(t): i for t, i in parsed["model"]["vocab"].items() if t not in self.special}
         merges = (m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"])
         self.ranks = {(as_bytes(a), as_bytes(b)): k for k, (a, b) in enumerate(merges)}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.tokens = {i: t for t, i in self.ids.items()}
+        self.compatible: dict[int, bool] = {}
         self.matches = ahocorasick.Automaton()
-        for token in self.ids:
-            self.matches.add_word(token, len(token))
+        for token, i in self.ids.items():
+            self.matches.add_word(token, (len(token), i))
         self.matches.make_automaton()
         self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
 
@@ -63,13 +64,14 @@ class Encoder(dict):
             parts = [*parts[:k], parts[k] + parts[k + 1], *parts[k + 2 :]]
         return parts
 
-    def fits(self, left: str, right: str) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether merging would leave two tokens side by side as they are."""
-        pair = left, right
+        pair = left << 32 | right
         if pair not in self.compatible:
             if len(self.compatible) >= REMEMBERED:
                 self.compatible.clear()
-            self.compatible[pair] = self.merged(list(left + right)) == [left, right]
+            parts = [self.tokens[left], self.tokens[right]]
+            self.compatible[pair] = self.merged(list("".join(parts))) == parts
         return self.compatible[pair]
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
@@ -79,24 +81,25 @@ class Encoder(dict):
         what comes before it, so a place that led nowhere is never tried again.
         """
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        options: list[list[int]] = [[] for _ in data]
-        for end, length in self.matches.iter(data):
-            options[end + 1 - length].append(length)
-        tokens, place, dead = [], 0, set()
+        options: list[list[tuple[int, int]]] = [[] for _ in data]
+        for end, match in self.matches.iter(data):
+            options[end + 1 - match[0]].append(match)
+        tokens, lengths, place, dead = [], [], 0, set()
         while place < len(data):
             while options[place]:
-                length = options[place].pop()
-                token = data[place : place + length]
+                length, token = options[place].pop()
                 if place + length not in dead and (not tokens or self.fits(tokens[-1], token)):
                     tokens.append(token)
+                    lengths.append(length)
                     place += length
                     break
             else:
                 dead.add(place)
-                place -= len(tokens.pop())
+                tokens.pop()
+                place -= lengths.pop()
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = found = tuple(self.ids[t] for t in tokens)
+        self[piece] = found = tuple(tokens)
         return found
 
     def encode(self, text: str) -> Iterator[int]:
@@ -110,7 +113,7 @@ class Encoder(dict):
 
     def offsets(self) -> tuple[np.ndarray, np.ndarray]:
         """All tokens' bytes in a row, and where the token of each id begins and ends."""
-        tokens = {i: t.encode("latin-1") for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        tokens = {i: t.encode("latin-1") for i, t in self.tokens.items()} | {i: t.encode() for t, i in self.special.items()}
         row = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         return np.frombuffer(b"".join(row), np.uint8), np.cumsum([0, *map(len, row)])
 
