@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eodlake.llm.fixed_filter import key_filter, passes
 from eodlake.llm.words import longs, mix, ranges, slices, split_words, windows
@@ -137,13 +138,14 @@ def _cut(size: int):
                 pieces = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])).astype(np.int8)))
                 kept = b"".join(text[edges[x] : edges[y]] for x, y in zip(pieces[::2], pieces[1::2]))
                 texts[k] = (text[: begin[0]] + kept).decode()
-            yield pa.record_batch([batch["doc"], pa.array(np.diff(words.first)), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
-                                  ["doc_id", "n_words", "n_removed", "kept_text"])
+            others = [name for name in batch.schema.names if name == "others"]
+            yield pa.record_batch([batch["doc"], pa.array(np.diff(words.first)), pa.array(removed, pa.int64()), pa.array(texts, pa.string()), *map(batch.column, others)],
+                                  ["doc_id", "n_words", "n_removed", "kept_text", *others])
 
     return run
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 20, others: Sequence[str] = ()) -> DataFrame:
     """Texts without the passages of ``size`` or more words that occur earlier.
 
     Texts are split at ASCII white space. A window is ``size`` consecutive words of one
@@ -151,7 +153,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     with a smaller id, or further up in the same one) is removed, with the space after it.
     All windows are judged on the texts as they came in. Equal 64-bit hashes of a window
     count as equal words. Returns per input row ``doc_id``, ``n_words``, ``n_removed`` and
-    ``kept_text``, which is the whole text where nothing was removed.
+    ``kept_text``, which is the whole text where nothing was removed. The columns named in
+    ``others`` are handed on in a struct of that name.
 
     A null text has no words and stays null. Rows with a null id are left as they are and
     do not make others repeats. Exact copies of a row count as that row, and several texts
@@ -163,9 +166,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     a passage that every document shares is never gathered in one task.
     """
     checkpoint_root(docs.sparkSession)
+    carried = [F.struct(*others).alias("others")] if others else []
     docs = docs.select(
         F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"),
-        F.coalesce(F.crc32(text_column) % 65536, F.lit(0)).alias("version"),
+        F.coalesce(F.crc32(text_column) % 65536, F.lit(0)).alias("version"), *carried,
     )
     named = docs.where("doc IS NOT NULL")
     symbols = named.select("text").mapInArrow(_symbols(size), "symbol long, n long")
@@ -179,9 +183,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("doc", F.shiftright("place", 32).alias("version"))
         .agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts"))
     )
-    return docs.join(starts, ["doc", "version"], "left").select("doc", "text", "starts").mapInArrow(
-        _cut(size), "doc_id long, n_words long, n_removed long, kept_text string"
-    )
+    joined = docs.join(starts, ["doc", "version"], "left").drop("version")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
+    return joined.mapInArrow(_cut(size), StructType([*schema, *(field for field in joined.schema if field.name == "others")]))
 
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
