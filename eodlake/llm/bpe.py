@@ -46,57 +46,73 @@ class Encoder(dict):
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.ids = {as_bytes(t): i for t, i in parsed["model"]["vocab"].items() if t not in self.special}
         merges = (m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"])
-        self.ranks = {(as_bytes(a), as_bytes(b)): k for k, (a, b) in enumerate(merges)}
+        self.pairs = {(self.ids[as_bytes(a)], self.ids[as_bytes(b)]): rank for rank, (a, b) in enumerate(merges)}
         self.tokens = {i: t for t, i in self.ids.items()}
+        self.made = {i: (-1, i, i) for t, i in self.ids.items() if len(t) == 1}
+        for (a, b), rank in self.pairs.items():
+            if a in self.made and b in self.made and self.apart(a, b, rank):
+                self.made[self.ids[self.tokens[a] + self.tokens[b]]] = rank, a, b
+        if any(self.made[part][0] > rank for pair, rank in self.pairs.items() for part in pair if part in self.made):
+            raise ValueError("A merge comes before one that makes its parts")
         self.compatible: dict[int, bool] = {}
+        self.size, self.shorter = {}, {}
         self.matches = ahocorasick.Automaton()
-        for token, i in self.ids.items():
+        for i in self.made:
+            token = self.tokens[i]
+            prefixes = (self.ids.get(token[:k]) for k in range(len(token) - 1, 0, -1))
+            self.size[i], self.shorter[i] = len(token), next((prefix for prefix in prefixes if prefix in self.made), None)
             self.matches.add_word(token, (len(token), i))
         self.matches.make_automaton()
         self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
 
-    def merged(self, parts: list[str]) -> list[str]:
-        """The parts after all merges, each time the first one of the lowest rank."""
-        while len(parts) > 1:
-            rank, k = min((self.ranks.get(pair, len(self.ranks)), k) for k, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts = [*parts[:k], parts[k] + parts[k + 1], *parts[k + 2 :]]
-        return parts
+    def apart(self, left: int, right: int, before: int) -> bool:
+        """Whether none of the merges of a rank less than ``before`` joins two tokens side by side, or parts of both.
+
+        The merges that made the tokens (``made`` has the last one of each, with its parts) are
+        undone from the latest back. The parts that meet at the border then were joined if
+        their own merge comes first; of equal merges, the first in the text does.
+        """
+        while self.pairs.get((left, right), before) >= before:
+            (first, _, tail), (second, head, _) = self.made[left], self.made[right]
+            if first == second == -1:
+                return True
+            if first > second:
+                left, before = tail, first
+            else:
+                right, before = head, second + 1
+        return False
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether merging would leave two tokens side by side as they are."""
+        """Whether all merges would leave two tokens side by side as they are."""
         pair = left << 32 | right
         if pair not in self.compatible:
             if len(self.compatible) >= REMEMBERED:
                 self.compatible.clear()
-            parts = [self.tokens[left], self.tokens[right]]
-            self.compatible[pair] = self.merged(list("".join(parts))) == parts
+            self.compatible[pair] = self.apart(left, right, len(self.pairs))
         return self.compatible[pair]
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        """Encode a piece: take the longest token that fits the one before, else step back.
+        """Encode a piece: take the longest token that fits the one before, else a shorter one, else step back.
 
         Tokens that fit pairwise are the exact encoding, and each place has one encoding of
         what comes before it, so a place that led nowhere is never tried again.
         """
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        options: list[list[tuple[int, int]]] = [[] for _ in data]
-        for end, match in self.matches.iter(data):
-            options[end + 1 - match[0]].append(match)
-        tokens, lengths, place, dead = [], [], 0, set()
+        longest: list[int | None] = [None] * (len(data) + 1)
+        for end, (length, token) in self.matches.iter(data):
+            longest[end + 1 - length] = token
+        tokens, place, dead, token = [], 0, set(), longest[0]
         while place < len(data):
-            while options[place]:
-                length, token = options[place].pop()
-                if place + length not in dead and (not tokens or self.fits(tokens[-1], token)):
-                    tokens.append(token)
-                    lengths.append(length)
-                    place += length
-                    break
-            else:
+            while token is not None and (place + self.size[token] in dead or tokens and not self.fits(tokens[-1], token)):
+                token = self.shorter[token]
+            if token is None:
                 dead.add(place)
-                tokens.pop()
-                place -= lengths.pop()
+                place -= self.size[tokens[-1]]
+                token = self.shorter[tokens.pop()]
+            else:
+                tokens.append(token)
+                place += self.size[token]
+                token = longest[place]
         if len(self) >= REMEMBERED:
             self.clear()
         self[piece] = found = tuple(tokens)
