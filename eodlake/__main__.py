@@ -4,7 +4,8 @@
     python -m eodlake --list
 
 The job reads ``{tables_dir}/{name}.parquet`` inputs. Jobs that write storage of their
-own (ingest, curation, streaming) put it under the session's ``spark.checkpoint.dir``.
+own (ingest, curation) put it in the folder named by ``--storage``, or else under the
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,16 @@ import sys
 from eodlake.plans import jobs
 
 
+# Parameters of single jobs that the command line hands on.
+OPTIONS = {
+    "load_date": "load or snapshot to work on",
+    "storage": "folder of the bronze, silver or gold layer that the job writes",
+    "symbols": "comma-separated symbols to fetch",
+    "start_date": "first trading day to fetch",
+    "end_date": "trading day before which to stop fetching",
+}
+
+
 def available_jobs() -> dict:
     return {
         name: fn
@@ -32,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the output")
-    parser.add_argument("--load-date", default=None, help="load or snapshot to work on, for jobs that take one")
+    for name, text in OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", help=text)
     args = parser.parse_args(argv)
     catalog = available_jobs()
     if args.list:
@@ -44,9 +56,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and output are required")
     if args.job not in catalog:
         parser.error(f"unknown job {args.job!r}; see --list")
-    options = {"load_date": args.load_date} if args.load_date else {}
-    if options and "load_date" not in inspect.signature(catalog[args.job]).parameters:
-        parser.error(f"{args.job} takes no load date")
+    options = {name: getattr(args, name) for name in OPTIONS if getattr(args, name)}
+    parameters = inspect.signature(catalog[args.job]).parameters
+    for name in options.keys() - parameters.keys():
+        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+    for name, parameter in parameters.items():
+        if name in OPTIONS and parameter.default is parameter.empty and name not in options:
+            parser.error(f"{args.job} needs --{name.replace('_', '-')}")
     from eodlake.session import build_session
 
     spark = build_session(app_name=f"eodlake-{args.job}", master=args.master)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eodlake.functions.numeric import finite_or_null
+from eodlake.schemas import CONTRACT_COLUMNS
 
-# Record layout: the contract columns, date as 'YYYY-MM-DD' text, numbers as JSON numbers.
-RECORD_FIELDS = ["date", "ticker", "open", "high", "low", "close", "volume", "load_ts"]
+# Record layout: the contract columns in their order, date as 'YYYY-MM-DD' text, numbers as JSON numbers.
 _NUMBERS = ["open", "high", "low", "close", "volume"]
 
 RECORD_SCHEMA = T.StructType(
@@ -30,7 +30,7 @@ def record_json(frame: DataFrame) -> Column:
     """One JSON object per row with every record key present; null, NaN and infinite
     numbers are written as null."""
     parts = []
-    for name in RECORD_FIELDS:
+    for name in CONTRACT_COLUMNS:
         c = F.col(name)
         if name == "date":
             c = c.cast("date").cast("string")

@@ -121,8 +121,7 @@ def bronze_latest_version(bronze: DataFrame) -> DataFrame:
     """One current history: per ticker and UTC trade day, the bar of the newest load.
 
     Newest means greatest load_date, then load_ts instant, then bar timestamp. A
-    ``max_by`` aggregate keeps this to one hash exchange with partial aggregation
-    instead of sorting every row of a key.
+    ``max_by`` aggregate reduces the rows of a key before the one exchange.
     """
     cols = ["ticker", "open", "high", "low", "close", "volume", "load_ts", "load_date"]
     ordering = F.struct(

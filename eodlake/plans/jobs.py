@@ -1,8 +1,9 @@
 """Job entry points: each takes a session and the folder holding the input tables
 (``{tables_dir}/{name}.parquet``) and returns the job's result as a DataFrame.
 
-Jobs that write (curation, ingest, streaming) put their output in a fresh folder
-under the shared ``spark.checkpoint.dir`` and return what they wrote, read back.
+Jobs that write (ingest, curation, streaming) put their output in the folder ``storage``, or
+else in a fresh one under the shared ``spark.checkpoint.dir``, and return what they wrote,
+read back. Publishing always needs a ``storage`` that lasts.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.functions import records
 from eodlake.operators import bronze_ops, constituents, gold_ops, provider_ops, quality, requests, silver_ops
-from eodlake.plans import curate, ingest, validate
+from eodlake.plans import curate, ingest, publish, validate
 from eodlake.session import new_run_folder
 from eodlake.sources.tables import (
     BRONZE_BARS,
@@ -131,10 +132,23 @@ def load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.load_manifest(*_requests(spark, tables_dir))
 
 
-def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay every request into a fresh bronze folder and return the landed bronze."""
-    root = new_run_folder(spark, "bronze")
-    return ingest.ingest_bronze(spark, *_requests(spark, tables_dir), root)
+def ingest_bronze(
+    spark: SparkSession,
+    tables_dir: str,
+    storage: str | None = None,
+    symbols: str | None = None,
+    start_date: str | None = None,
+    end_date: str | None = None,
+) -> DataFrame:
+    """Replay every request into bronze and return the landed bronze.
+
+    With ``symbols`` (comma-separated) or a window date, only a request for these is run, as of
+    now; what it leaves open has the usual default.
+    """
+    requested, universe, provider = _requests(spark, tables_dir)
+    if symbols or start_date or end_date:
+        requested = ingest.request_now(spark, symbols, start_date, end_date)
+    return ingest.ingest_bronze(spark, requested, universe, provider, storage or new_run_folder(spark, "bronze"))
 
 
 # Bronze loads
@@ -202,23 +216,25 @@ def bronze_provider_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Curation
 
 
-def curate_silver(spark: SparkSession, tables_dir: str, load_date: str | None = None) -> DataFrame:
-    """Curate the newest bronze load into a fresh silver folder; returns the snapshot."""
-    root = new_run_folder(spark, "silver")
+def curate_silver(spark: SparkSession, tables_dir: str, load_date: str | None = None, storage: str | None = None) -> DataFrame:
+    """Curate the named or else the newest bronze load into silver; returns the snapshot."""
+    root = storage or new_run_folder(spark, "silver")
     _, snapshot = curate.curate_silver(spark, _t(spark, tables_dir, BRONZE_BARS), root, load_date)
     return snapshot
 
 
-def curate_silver_exchange_dates(spark: SparkSession, tables_dir: str, load_date: str | None = None) -> DataFrame:
-    """Curate the newest bronze load dated by exchange day into a fresh folder; returns it."""
-    root = new_run_folder(spark, "silver-exchange")
+def curate_silver_exchange_dates(
+    spark: SparkSession, tables_dir: str, load_date: str | None = None, storage: str | None = None
+) -> DataFrame:
+    """Curate the named or else the newest bronze load dated by exchange day; returns the snapshot."""
+    root = storage or new_run_folder(spark, "silver-exchange")
     _, snapshot = curate.curate_silver(spark, _t(spark, tables_dir, BRONZE_BARS), root, load_date, by_exchange_day=True)
     return snapshot
 
 
-def curate_all_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curate every bronze load into its own snapshot in a fresh folder; returns them."""
-    root = new_run_folder(spark, "silver-all")
+def curate_all_loads(spark: SparkSession, tables_dir: str, storage: str | None = None) -> DataFrame:
+    """Curate every bronze load into its own snapshot; returns them."""
+    root = storage or new_run_folder(spark, "silver-all")
     return curate.curate_all_loads(spark, _t(spark, tables_dir, BRONZE_BARS), root)
 
 
@@ -318,6 +334,11 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gold
 
 
+def publish_snapshot(spark: SparkSession, tables_dir: str, storage: str, load_date: str | None = None) -> DataFrame:
+    """Validate a snapshot and append the bars that the gold table in ``storage`` lacks; returns these."""
+    return publish.publish_gold_idempotent(spark, _t(spark, tables_dir, SILVER_BARS), storage, load_date)
+
+
 def gold_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold keys held more than once: rows, publishes, exact copies, distinct closes."""
     return gold_ops.gold_duplicate_audit(_t(spark, tables_dir, GOLD_PRICES))
