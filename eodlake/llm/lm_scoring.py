@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,23 @@ from eodlake.llm.words import longs, mix, slices, split_words
 from eodlake.session import checkpoint_root
 from eodlake.sources.tables import read_table
 
-# The filter: 128 segments of 2**21 bits, 32 MB in all, whatever the size of the corpus.
-SEGMENTS, SEGMENT_BITS = 128, 21
+# A gram's segment of the filter are the first bits of its hash. Each segment is as large as its grams need.
+SEGMENT_BITS = 12
+
+# The filter goes to the workers in blocks of this size, as many as the corpus needs; they hold one at a time.
+BLOCK_BYTES = 32 << 20
 
 # Bits set for each level of a count.
-PROBES = 3
+PROBES = 5
 
 # Levels for each doubling of a count, by length of the word sequence.
 STEPS = {1: 8, 2: 2}
 
-# Share of the filter's bits that may be set; word pairs that are too rare to fit fall back to single words.
-FILLED = 0.4
+# The least count of each level from 0 on; small counts that are closer than a step have a level each.
+COUNTS = {length: np.append(0, np.unique(np.ceil(2 ** (np.arange(62 * steps) / steps)))) for length, steps in STEPS.items()}
+
+# Bits set for each bit of the filter: a level that isn't stored is found once in 180 times.
+FILLED = 0.44
 
 # Weight of the single-word estimate, in observations of the word before.
 PRIOR = 2000.0
@@ -32,8 +40,8 @@ PRIOR = 2000.0
 # Words whose exact counts go to every worker; those of all others are joined.
 FREQUENT_WORDS = 300_000
 
-# Tokens that a task gathers before it hands on their counts.
-_GATHER = 4_000_000
+# Tokens that a task gathers before it hands on their counts, counts before it stores them, and tokens before it looks them up.
+_GATHER, _STORE, _LOOK_UP = 4_000_000, 500_000, 1_000_000
 
 END = np.uint64(0x632BE59BD9B4E019)
 
@@ -73,90 +81,165 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _segment(grams: np.ndarray) -> np.ndarray:
-    return (mix(grams) & np.uint64(SEGMENTS - 1)).astype(np.int64)
+    return (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
 
 
-def _places(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """The bits, within its segment, that stand for each gram at a level."""
+def _places(grams: np.ndarray, level: int, size: np.ndarray) -> Iterator[np.ndarray]:
+    """The bits, within its segment of ``size`` bits, that stand for each gram at a level."""
     value = mix(grams + np.uint64(level))
-    for k in range(PROBES):
-        yield ((value >> np.uint64(SEGMENT_BITS * k)) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64)
-
-
-def _with_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        segment = _segment(np.asarray(batch["gram"]).view(np.uint64))
-        yield pa.record_batch([pa.array(segment), batch["gram"], batch["level"]], ["segment", "gram", "level"])
+    step = (value >> np.uint64(32)) | np.uint64(1)
+    for _ in range(PROBES):
+        yield (((value & np.uint64(0xFFFFFFFF)) * size.astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+        value = value + step
+
+
+def segments_of(grams: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The segments of sorted grams and their bits, in which each gram has all levels up to its own."""
+    segment = _segment(grams)
+    first = np.flatnonzero(np.diff(segment, prepend=-1))
+    sizes = np.ceil(np.add.reduceat(levels, first) * (PROBES / FILLED / 64)).astype(np.int64) * 64
+    ends = np.cumsum(sizes)
+    own = np.repeat(np.arange(len(first)), np.diff(first, append=len(grams)))
+    bits, left, level = np.zeros(ends[-1], bool), np.arange(len(grams)), 1
+    while len(left):
+        at = own[left]
+        for place in _places(grams[left], level, sizes[at]):
+            bits[place + (ends - sizes)[at]] = True
+        level += 1
+        left = left[levels[left] >= level]
+    packed = np.packbits(bits, bitorder="little")
+    return segment[first], [packed[(end - size) // 8 : end // 8].tobytes() for end, size in zip(ends, sizes)]
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables: dict[int, np.ndarray] = {}
+    """Add up the counts of equal grams, which come sorted; hand on whole segments, and the words with their counts."""
+    names = ["segment", "bits", "word", "seen"]
+
+    def filled(orders: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        orders, grams, counts = orders[first], grams[first], np.add.reduceat(counts, first)
+        levels = np.where(orders == 1, *(np.searchsorted(COUNTS[length], counts, "right") - 1 for length in (1, 2)))
+        segments, bits = segments_of(grams, levels)
+        none = pa.nulls(len(segments), pa.int64())
+        yield pa.record_batch([pa.array(segments), pa.array(bits, pa.binary()), none, none], names)
+        words = orders == 1
+        none = pa.nulls(int(words.sum()))
+        yield pa.record_batch([none.cast(pa.int64()), none.cast(pa.binary()), longs(grams[words]), pa.array(counts[words])], names)
+
+    kept, rows, enough = [], 0, _STORE
     for batch in batches:
-        grams, segments, levels = np.asarray(batch["gram"]).view(np.uint64), np.asarray(batch["segment"]), np.asarray(batch["level"])
-        for segment in np.unique(segments):
-            table = tables.setdefault(int(segment), np.zeros(1 << (SEGMENT_BITS - 3), np.uint8))
-            own, top = grams[segments == segment], levels[segments == segment]
-            for level in range(1, top.max() + 1):
-                for place in _places(own[top >= level], level):
-                    np.bitwise_or.at(table, place >> 3, np.left_shift(1, place & 7).astype(np.uint8))
-    for segment, table in tables.items():
-        yield pa.record_batch([pa.array([segment]), pa.array([table.tobytes()])], ["segment", "bits"])
-
-
-def estimated_counts(table: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
-    """Counts as the filter has them: levels are probed upwards until one is missing."""
-    found, alive, level = np.zeros(len(grams)), np.arange(len(grams)), 1
-    base = _segment(grams) << SEGMENT_BITS
+        kept.append((np.asarray(batch["order"]), np.asarray(batch["gram"]).view(np.uint64), np.asarray(batch["n"])))
+        rows += batch.num_rows
+        if rows >= enough:
+            columns = [np.concatenate(x) for x in zip(*kept)]
+            whole = int(np.flatnonzero(np.diff(_segment(columns[1]), prepend=-1))[-1])
+            if whole:
+                yield from filled(*(x[:whole] for x in columns))
+            kept, rows = [tuple(x[whole:].copy() for x in columns)], rows - whole
+            enough = max(_STORE, 2 * rows)
+    if rows:
+        yield from filled(*(np.concatenate(x) for x in zip(*kept)))
+
+
+class Layout(NamedTuple):
+    """For each segment the block that has it (-1: none has), and its first bit and number of bits there."""
+
+    block: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+
+def _blocks(context: SparkContext, filled: DataFrame) -> tuple[Layout, list[Broadcast]]:
+    """Broadcast all segments in blocks; only one block is in the driver's memory at a time."""
+    layout = Layout(*(np.full(1 << SEGMENT_BITS, x, np.int64) for x in (-1, 0, 0)))
+    blocks, parts, length = [], [], 0
+    for row in filled.toLocalIterator(prefetchPartitions=True):
+        if parts and length + len(row.bits) > BLOCK_BYTES:
+            blocks.append(context.broadcast(np.frombuffer(b"".join(parts), np.uint8)))
+            parts, length = [], 0
+        for values, value in zip(layout, (len(blocks), length * 8, len(row.bits) * 8)):
+            values[row.segment] = value
+        parts.append(row.bits)
+        length += len(row.bits)
+    if parts:
+        blocks.append(context.broadcast(np.frombuffer(b"".join(parts), np.uint8)))
+    return layout, blocks
+
+
+def _bits(block: Broadcast) -> np.ndarray:
+    """A block's content; ``value`` would keep every block that was read in the worker's memory."""
+    path = getattr(block, "_path", None)
+    return block.load_from_path(path) if path else block.value
+
+
+def stored_levels(table: np.ndarray, start: np.ndarray, size: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Levels of grams whose segments begin at ``start``: they are probed upwards until one is missing."""
+    found, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
     while len(alive):
-        there = np.ones(len(alive), bool)
-        for place in _places(grams[alive], level):
-            place += base[alive]
+        there, begin = np.ones(len(alive), bool), start[alive]
+        for place in _places(grams[alive], level, size[alive]):
+            place += begin
             there &= (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
         alive = alive[there]
-        found[alive] = 2 ** ((level - 1) / STEPS[length])
+        found[alive] = level
         level += 1
     return found
 
 
-def lowest_levels(sizes: dict[tuple[int, int], int]) -> dict[int, int]:
-    """By sequence length, the lowest level that still fits into the filter.
+def _look_up(layout: Layout, blocks: list[Broadcast], grams: np.ndarray) -> np.ndarray:
+    """Levels of any grams, from one block after the other."""
+    found, segment = np.zeros(len(grams), np.int64), _segment(grams)
+    holder = layout.block[segment]
+    for k, block in enumerate(blocks):
+        own = np.flatnonzero(holder == k)
+        if len(own):
+            at = segment[own]
+            found[own] = stored_levels(_bits(block), layout.start[at], layout.size[at], grams[own])
+    return found
 
-    ``sizes`` has the number of grams by length and level. The most frequent are stored first.
-    """
-    room = FILLED * SEGMENTS * 2**SEGMENT_BITS / PROBES
-    least = dict.fromkeys(STEPS, 1 << 30)
-    for length, level in sorted(sizes, key=lambda x: (-x[1] / STEPS[x[0]], x[0])):
-        room -= sizes[length, level] * level
-        if room < 0:
-            break
-        least[length] = level
-    return least
 
+def count_of(levels: np.ndarray, length: int) -> np.ndarray:
+    """The least count that has each level."""
+    return COUNTS[length][np.minimum(levels, len(COUNTS[length]) - 1)]
+
+
+def _score(model: Broadcast, blocks: list[Broadcast]):
+    def scored(kept: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        layout, names, counts, total, distinct = model.value
+        rows = pa.Table.from_batches([x[0] for x in kept]).combine_chunks().to_batches()[0]
+        tokens = np.concatenate([x[1] for x in kept])
+        first = np.cumsum(np.concatenate([[0], *(np.diff(x[2]) for x in kept)]))
+        pairs = pairs_of(tokens, first)[1]
+        own, place = np.unique(tokens, return_inverse=True)
+        levels = _look_up(layout, blocks, np.concatenate([own, pairs]))
+        single = count_of(levels[: len(own)], 1)
+        context = np.roll(single[place], 1)
+        context[first[:-1]] = single[np.searchsorted(own, END)]
+        alone = (single[place] + 1) / (total + distinct + 1)
+        pair = np.minimum(count_of(levels[len(own) :], 2), np.minimum(context, single[place]))
+        score = np.log10((pair + PRIOR * alone) / (context + PRIOR))
+        at = np.minimum(np.searchsorted(names, own), max(len(names) - 1, 0))
+        frequent = names[at] == own if len(names) else np.zeros(len(own), bool)
+        exact = np.where(frequent, counts[at] if len(names) else 0, 0)
+        logs = np.log10(exact + 1.0)
+        rare = np.flatnonzero(~frequent[place])
+        ends = np.searchsorted(rare, first).astype(np.int32)
+        sums = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
+        return pa.record_batch(
+            [*rows.columns, pa.array(np.diff(first)), sums(frequent[place].astype(np.int64)), sums(logs[place]), sums(score),
+             pa.ListArray.from_arrays(ends, longs(tokens[rare]))],
+            ["row", "doc", "held_out", "n_tokens", "n_known", "logs", "score", "rare"],
+        )
 
-def _score(broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names, counts, total, distinct = broadcast.value
+        kept: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
         for batch in slices(batches, "text"):
-            tokens, first = tokens_of(batch["text"])
-            before, pairs = pairs_of(tokens, first)
-            own, place = np.unique(tokens, return_inverse=True)
-            single = estimated_counts(table, own, 1)
-            context = single[np.searchsorted(own, before)] if len(own) else single
-            alone = (single[place] + 1) / (total + distinct + 1)
-            pair = np.minimum(estimated_counts(table, pairs, 2), np.minimum(context, single[place]))
-            score = np.log10((pair + PRIOR * alone) / (context + PRIOR))
-            at = np.minimum(np.searchsorted(names, own), max(len(names) - 1, 0))
-            frequent = names[at] == own if len(names) else np.zeros(len(own), bool)
-            exact = np.where(frequent, counts[at] if len(names) else 0, 0)
-            logs = np.log10(exact + 1.0)
-            rare = np.flatnonzero(~frequent[place])
-            ends = np.searchsorted(rare, first).astype(np.int32)
-            sums = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
-            yield pa.record_batch(
-                [batch["row"], batch["doc"], batch["held_out"], pa.array(np.diff(first)), sums(frequent[place].astype(np.int64)), sums(logs[place]), sums(score),
-                 pa.ListArray.from_arrays(ends, longs(tokens[rare]))],
-                ["row", "doc", "held_out", "n_tokens", "n_known", "logs", "score", "rare"],
-            )
+            kept.append((batch.select(["row", "doc", "held_out"]), *tokens_of(batch["text"])))
+            if sum(len(x[1]) for x in kept) >= _LOOK_UP:
+                yield scored(kept)
+                kept = []
+        if kept:
+            yield scored(kept)
 
     return run
 
@@ -167,10 +250,10 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     A-Z are folded and texts split at ASCII white space; an end token follows the words, so
     an empty or null text is one token. A word's probability after another is their pair
     count, smoothed by ``PRIOR`` observations of the single word. The model reads all counts
-    from a log-frequency Bloom filter of fixed size: a count is stored as as many members as
-    it has levels and read by probing one level after the other. Words and word pairs are
-    counted over all training rows; pairs seen once are left to the smoothing, and the most
-    frequent of the others fill the filter.
+    from a log-frequency Bloom filter: a count is stored as as many members as it has levels
+    and read by probing one level after the other. The filter grows with the corpus, so that
+    it has every word and word pair of the training rows, those seen once too. Workers look
+    counts up in one block of it after the other.
 
     Returns per input row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (from exact single-word counts with one added)
@@ -183,37 +266,29 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     checkpoint_root(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    grams = (
+    filled = (
         docs.where("NOT held_out").select("text").mapInArrow(_count, "order int, gram long, n long")
-        .groupBy("order", "gram").agg(F.sum("n").alias("n")).where("order = 1 OR n > 1").checkpoint()
+        .repartition(F.shiftrightunsigned("gram", 64 - SEGMENT_BITS)).sortWithinPartitions("gram")
+        .mapInArrow(_fill, "segment long, bits binary, word long, seen long").checkpoint()
     )
-    total, distinct = grams.where("order = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-
-    level = 1 + F.floor(F.log2("n") * F.when(F.col("order") == 1, STEPS[1]).otherwise(STEPS[2]) + 1e-9).cast("int")
-    grams = grams.withColumn("level", level)
-    sizes = {(r.order, r.level): r.grams for r in grams.groupBy("order", "level").agg(F.count("n").alias("grams")).collect()}
-    least = lowest_levels(sizes)
-    stored = grams.where(F.col("level") >= F.when(F.col("order") == 1, least[1]).otherwise(least[2])).select("gram", "level")
-    filled = stored.mapInArrow(_with_segment, "segment long, gram long, level int").repartition("segment").mapInArrow(_fill, "segment long, bits binary")
-    table = np.zeros((SEGMENTS, 1 << (SEGMENT_BITS - 3)), np.uint8)
-    for row in filled.toLocalIterator():
-        table[row.segment] = np.frombuffer(row.bits, np.uint8)
-
-    words = grams.where("order = 1").select(F.col("gram").alias("word"), F.col("n").alias("seen"), "level")
+    layout, blocks = _blocks(context, filled.where("segment IS NOT NULL").select("segment", "bits"))
+    words = filled.where("word IS NOT NULL").select("word", "seen", F.floor(F.log2("seen") * STEPS[1]).alias("level"))
+    sizes = {r.level: r.words for r in words.groupBy("level").agg(F.count("word").alias("words")).collect()}
+    total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("seen")).first()
+
     common, room = 1 << 30, FREQUENT_WORDS
-    for length, own in sorted(sizes, key=lambda x: -x[1]):
-        if length == 1:
-            room -= sizes[length, own]
-            if room < 0:
-                break
-            common = own
+    for own in sorted(sizes, reverse=True):
+        room -= sizes[own]
+        if room < 0:
+            break
+        common = own
     known = words.where(F.col("level") >= common).toArrow()
     names, counts = known["word"].to_numpy().view(np.uint64), known["seen"].to_numpy()
     order = np.argsort(names)
-    model = context.broadcast((table.ravel(), names[order], counts[order], total, distinct))
+    model = context.broadcast((layout, names[order], counts[order], total, distinct))
 
     scored = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _score(model), "row long, doc long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>"
+        _score(model, blocks), "row long, doc long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>"
     ).checkpoint()
     rest = (
         scored.select("row", F.explode("rare").alias("word")).join(words, "word")
