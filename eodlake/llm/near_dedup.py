@@ -19,8 +19,9 @@ from eodlake.sources.tables import read_table
 BANDS, ROWS = 32, 4
 
 # Two sketches of one bit per minimum differ in (1 - similarity) / 2 of the bits on average:
-# 12.8 of 128 at 0.8. Pairs beyond this many, four standard deviations more, aren't compared.
-MAX_DIFFERING_BITS = 27
+# 12.8 of 128 at 0.8. Pairs beyond this many aren't compared: 2 in a billion of that similarity,
+# far fewer than the bands miss.
+MAX_DIFFERING_BITS = 36
 
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(0, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
