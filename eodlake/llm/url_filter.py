@@ -56,37 +56,55 @@ def _strength(groups: DataFrame) -> float:
     return min(1e4, max(1.0, total / (between - within) - 1)) if between > within else 1e4
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def _deviation(mean: Column, n: Column) -> Column:
+    return F.sqrt(mean * (1 - mean) / (n + 1))
+
+
+def host_reputation(outcomes: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """Posterior mean and deviation of each host's share of bad pages.
 
     ``outcomes`` has a ``host`` and whether the page was ``bad``; rows with a null are left out.
     The beta prior of a host has the mean of its registered domain (its last two labels), that
     of a domain the mean of its suffix (the last label), and that of a suffix the mean of
     all pages. How strongly each prior counts is estimated from the outcomes.
+
+    Each ``host`` in ``asked`` that has no outcomes gets the mean and deviation of its domain, or
+    else of its suffix, or else of all pages.
     """
     checkpoint_root(outcomes.sparkSession)
     hosts = outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host").agg(F.count("bad").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)).checkpoint()
-    total = hosts.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)).alias("mean")).first().mean
+    parts = {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
+    hosts = hosts.withColumns(parts).checkpoint()
+    total, pages = hosts.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def summed(*keys: str) -> DataFrame:
         return hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
     suffixes, domains = summed("suffix"), summed("suffix", "domain")
     k = _strength(suffixes)
-    suffixes = suffixes.select("suffix", ((F.col("bad") + k * total) / (F.col("n") + k)).alias("suffix_mean"))
+    mean = (F.col("bad") + k * total) / (F.col("n") + k)
+    suffixes = suffixes.select("suffix", mean.alias("suffix_mean"), _deviation(mean, F.col("n") + k).alias("suffix_deviation"))
     k = _strength(domains)
-    domains = domains.join(suffixes, "suffix").select("domain", ((F.col("bad") + k * F.col("suffix_mean")) / (F.col("n") + k)).alias("domain_mean"))
+    mean = (F.col("bad") + k * F.col("suffix_mean")) / (F.col("n") + k)
+    domains = domains.join(suffixes, "suffix").select("domain", mean.alias("domain_mean"), _deviation(mean, F.col("n") + k).alias("domain_deviation"))
     k = _strength(hosts)
     mean = (F.col("bad") + k * F.col("domain_mean")) / (F.col("n") + k)
-    return hosts.join(domains, "domain").select("host", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (F.col("n") + k + 1)).alias("deviation"))
+    known = hosts.join(domains, "domain").select("host", mean.alias("mean"), _deviation(mean, F.col("n") + k).alias("deviation"))
+    if asked is None:
+        return known
+    others = asked.select("host").distinct().join(hosts, "host", "left_anti").withColumns(parts)
+    return known.union(others.join(domains, "domain", "left").join(suffixes, "suffix", "left").select(
+        "host", F.coalesce("domain_mean", "suffix_mean", F.lit(total)),
+        F.coalesce("domain_deviation", "suffix_deviation", _deviation(F.lit(total), F.lit(pages))),
+    ))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """``allow`` or ``block`` for each url: by the longest rule that fits, else by its host's reputation.
 
     The host stands between the first ``://`` and the next ``/``, ``?`` or ``#``, the path from there to
-    ``?`` or ``#``; a null url or one without ``://`` has neither. Hosts without outcomes are allowed.
+    ``?`` or ``#``; a null url or one without ``://`` has neither. Hosts without outcomes
+    are judged by those of their domain, suffix or all pages; without any outcomes they are allowed.
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
     """
     parsed = pages.select(F.col(id_column).alias("page_id"), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
@@ -95,7 +113,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RU
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(decided)
     bad = F.col("mean") - DEVIATIONS * F.col("deviation") > MOST_BAD
-    return parsed.join(host_reputation(outcomes), "host", "left").select(
+    return parsed.join(host_reputation(outcomes, parsed), "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce(decided, F.when(bad, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict")
     )
 
