@@ -21,7 +21,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 # Text bytes handled at once; a longer single text is still handled whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15 | 3
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,14 +60,31 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def split_words(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = True) -> Words:
-    """Words of each text; a null text has none. ``lower`` folds A-Z before anything else."""
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start up to its end."""
+    up, down = _power(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of consecutive texts and where each begins, with the end of the last; a null text has none."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """The same bytes with A-Z folded."""
+    return _LOWER[data]
+
+
+def split_words(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = True) -> Words:
+    """Words of each text; a null text has none. ``lower`` folds A-Z before anything else."""
+    data, offsets = text_bytes(texts)
     if lower:
-        data = _LOWER[data]
+        data = lower_bytes(data)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(len(texts) + 1, np.int64), none, none, np.zeros(0, np.uint64), data)
@@ -81,10 +98,7 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool =
     edge = offsets[1:][filled] - 1
     stops[edge] = inside[edge]
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    up, down = _power(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return Words(np.searchsorted(start, offsets), start, end, mix((sums[end] - sums[start]) * down[start]), data)
+    return Words(np.searchsorted(start, offsets), start, end, byte_hashes(data, start, end), data)
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
