@@ -14,12 +14,14 @@ from eodlake.functions import records
 from eodlake.operators import bronze_ops, constituents, gold_ops, provider_ops, quality, requests, silver_ops
 from eodlake.plans import curate, ingest, publish, validate
 from eodlake.session import new_run_folder
+from eodlake.sources import provider
 from eodlake.sources.tables import (
     BRONZE_BARS,
     DEFAULT_UNIVERSE,
     GOLD_PRICES,
     LISTING_PAGES,
     PROVIDER_BARS,
+    PROVIDER_RESPONSES,
     RUN_MANIFESTS,
     SILVER_BARS,
     SYMBOL_REQUESTS,
@@ -151,6 +153,29 @@ def ingest_bronze(
     return ingest.ingest_bronze(spark, requested, universe, provider, storage or new_run_folder(spark, "bronze"))
 
 
+# Calls to a remote provider at once, unless the caller knows its rate limit.
+CALLS_AT_ONCE = 8
+
+
+def remote_price_fetch(spark: SparkSession, tables_dir: str, fetch: provider.Fetcher = provider.recorded_bars, calls_at_once: int = CALLS_AT_ONCE) -> DataFrame:
+    """For every request, the bars a remote provider has at its interval, within its window.
+
+    The provider is played back from its recorded answers; ``fetch`` gets them with every call.
+    """
+    requested, universe, _ = _requests(spark, tables_dir)
+    answers = provider.newest_answers(_t(spark, tables_dir, PROVIDER_RESPONSES))
+    return provider.remote_price_history(requested, universe, fetch, calls_at_once, answers)
+
+
+def remote_ingest(
+    spark: SparkSession, tables_dir: str, storage: str | None = None, fetch: provider.Fetcher = provider.recorded_bars, calls_at_once: int = CALLS_AT_ONCE
+) -> DataFrame:
+    """Run every request against the remote provider, land its bars and return what each run achieved."""
+    requested, universe, _ = _requests(spark, tables_dir)
+    answers = provider.newest_answers(_t(spark, tables_dir, PROVIDER_RESPONSES))
+    return ingest.remote_ingest(spark, requested, universe, fetch, calls_at_once, storage or new_run_folder(spark, "bronze"), answers)
+
+
 # Bronze loads
 
 

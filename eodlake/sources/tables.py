@@ -13,6 +13,7 @@ SYMBOL_REQUESTS = "symbol_requests"
 DEFAULT_UNIVERSE = "default_universe"
 LISTING_PAGES = "listing_pages"
 RUN_MANIFESTS = "run_manifests"
+PROVIDER_RESPONSES = "provider_responses"
 
 
 def table_path(folder: str, name: str) -> str:
