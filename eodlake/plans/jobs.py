@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.functions import records
-from eodlake.operators import bronze_ops, constituents, gold_ops, provider_ops, quality, requests, silver_ops
-from eodlake.plans import curate, ingest, publish, validate
+from eodlake.operators import backfill, bronze_ops, constituents, gold_ops, index_returns, provider_ops, quality, requests, silver_ops
+from eodlake.plans import curate, ingest, publish, repair, validate
 from eodlake.session import new_run_folder
 from eodlake.sources import provider
 from eodlake.sources.tables import (
@@ -238,6 +238,11 @@ def bronze_provider_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests that would fill every hole in bronze for the default universe."""
+    return backfill.backfill_plan(_t(spark, tables_dir, DEFAULT_UNIVERSE), _t(spark, tables_dir, BRONZE_BARS))
+
+
 # Curation
 
 
@@ -344,6 +349,12 @@ def validate_silver(spark: SparkSession, tables_dir: str, load_date: str | None
     return validated
 
 
+def repair_snapshots(spark: SparkSession, tables_dir: str, storage: str | None = None) -> DataFrame:
+    """Mend every snapshot into ``{storage}/mended`` and set the other rows aside in ``{storage}/quarantine``; returns all rows with their status."""
+    root = storage or new_run_folder(spark, "repair")
+    return repair.repair_snapshots(_t(spark, tables_dir, SILVER_BARS), f"{root}/mended", f"{root}/quarantine")
+
+
 def records_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows as JSON records for hand-off."""
     return records.records_to_json(_t(spark, tables_dir, SILVER_BARS))
@@ -422,4 +433,9 @@ def universe_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constituents.universe_drift(_t(spark, tables_dir, DEFAULT_UNIVERSE), _t(spark, tables_dir, LISTING_PAGES))
 
 
+def index_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each index's equal-weighted daily return from the members it had at the time."""
+    return index_returns.index_daily_returns(_t(spark, tables_dir, LISTING_PAGES), _t(spark, tables_dir, PROVIDER_BARS))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession"}]
