@@ -84,8 +84,8 @@ def _search(broadcast):
                     continue
                 own = window[order[cuts[k] : cuts[k + 1]]]
                 ids = np.concatenate([items[item_ends[w] : item_ends[w + 1]] for w in np.unique(own)])
-                places.append(np.union1d(np.flatnonzero(hit[a:b]), batch["hits"][k].as_py()))
-                texts_items.append(np.union1d(ids, batch["items"][k].as_py()))
+                places.append(np.union1d(np.flatnonzero(hit[a:b]), np.array(batch["hits"][k].as_py(), np.int64)))
+                texts_items.append(np.union1d(ids, np.array(batch["items"][k].as_py(), np.int64)))
             yield pa.record_batch(
                 [batch["doc"], batch["text"], pa.array(np.diff(words.first)), pa.array(places, pa.list_(pa.int32())), pa.array(texts_items, pa.list_(pa.int64()))],
                 ["doc", "text", "n_words", "hits", "items"],

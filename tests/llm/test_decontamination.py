@@ -34,7 +34,7 @@ def made_up_tables():
     rng = random.Random(9)
     vocabulary = ["the", "of", "É", "a1", "7"] + [f"w{k}" for k in range(30)]
     items = [(k, " ".join(rng.choices(vocabulary, k=rng.choice([1, 4, 9, 10, 11, 30])))) for k in range(-2, 25)]
-    items += [(90, None), (91, ""), (92, "?!"), (None, "only here and nowhere else to be found"), (3, items[5][1]), (4, items[6][1])]
+    items += [(90, None), (91, ""), (92, "?!"), (None, "only here and nowhere else to be found"), (3, items[5][1]), (4, items[6][1]), (2**60 + 1, items[7][1])]
     docs = [None, "", "..", "The", "only HERE and-nowhere else, to be found!"]
     for _ in range(40):
         parts = []
