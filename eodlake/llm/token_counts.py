@@ -24,6 +24,9 @@ UNKNOWN_PENALTY = 10
 # Words whose count a task remembers; beyond this it starts afresh.
 REMEMBERED = 1_000_000
 
+# Longer words, mostly texts without spaces, hardly recur and are counted each time.
+LONGEST_REMEMBERED = 50
+
 
 def read_vocabulary(folder: str | None = None, name: str = "piece_bpe_32k.model") -> list[tuple[str, int]]:
     """Pieces of a vocabulary file and their scores, read once where the job starts.
@@ -45,34 +48,41 @@ class Counter(dict):
         for piece, score in vocabulary:
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
+        self.kept = max(len(piece) for piece, _ in vocabulary) + 1
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
         # No piece has a space behind another character, so a text can be cut there.
         crossing = any(SPACE in piece.lstrip(SPACE) for piece, _ in vocabulary)
         self.cut = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
     def __missing__(self, word: str) -> int:
-        """The number of tokens on the best path; of equal paths, the one whose last piece is longest."""
-        ends: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, piece in self.matches.iter(word):  # by their end, the longest first
-            ends[last].append(piece)
-        scores, counts = [0], [0]
-        for last, pieces in enumerate(ends):
-            best, count = -math.inf, 0
-            for length, score in pieces:
-                total = scores[last + 1 - length] + score
+        """The number of tokens on the best path; of equal paths, the one whose last piece is longest.
+
+        A piece reaches back no further than the longest one, so only that many scores are kept.
+        """
+        scores, counts, size = [0] * self.kept, [0] * self.kept, self.kept
+        pieces = self.matches.iter(word)  # by their end, the longest first
+        end, piece = next(pieces, (-1, None))
+        for last, character in enumerate(word):
+            best, count, length = -math.inf, 0, 0
+            while end == last:
+                length, score = piece
+                total = scores[(last + 1 - length) % size] + score
                 if total > best:
-                    best, count = total, counts[last + 1 - length] + 1
-            if (not pieces or pieces[-1][0] > 1) and scores[last] + self.unknown > best:
-                best, count = scores[last] + self.unknown, counts[last] + len(word[last].encode())
-            scores.append(best)
-            counts.append(count)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = counts[-1]
-        return counts[-1]
+                    best, count = total, counts[(last + 1 - length) % size] + 1
+                end, piece = next(pieces, (-1, None))
+            if length != 1 and scores[last % size] + self.unknown > best:
+                best, count = scores[last % size] + self.unknown, counts[last % size] + len(character.encode())
+            scores[(last + 1) % size], counts[(last + 1) % size] = best, count
+        result = counts[len(word) % size]
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = result
+        return result
 
     def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, self.cut.findall(SPACE + text.replace(" ", SPACE)))) if text else 0
+        words = self.cut.finditer(SPACE + text.replace(" ", SPACE)) if text else ()
+        return sum(self[word[0]] for word in words)
 
 
 _counters: dict = {}

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer, models
@@ -28,3 +29,14 @@ def test_ties_take_the_longest_last_piece():
     counter = Counter(pieces)
     for text in ("abc", "abcabc", "aabbcc", "bcab"):
         assert counter[text] == len(library.encode(text).ids)
+
+
+def test_long_texts_without_spaces_take_little_memory():
+    counter = Counter([("a", -3), ("ab", -4), ("ba", -4), ("aab", -5)])
+    text = "aabab" * 100_000
+    tracemalloc.start()
+    counted = counter.count(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The space mark has no piece and counts as its three bytes.
+    assert counted == 3 + 2 * 100_000 and peak < 10 * len(text) and not any(len(word) > 50 for word in counter)
