@@ -60,46 +60,71 @@ def _deviation(mean: Column, n: Column) -> Column:
     return F.sqrt(mean * (1 - mean) / (n + 1))
 
 
-def host_reputation(outcomes: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+def _member_deviation(mean: Column, deviation: Column, k: float) -> Column:
+    """How far an unseen member of a group may lie from the group's mean, which itself is only known up to ``deviation``."""
+    return F.sqrt(deviation * deviation + (mean * (1 - mean) - deviation * deviation) / (k + 1))
+
+
+def with_domain(hosts: DataFrame, public_suffixes: DataFrame | None = None) -> DataFrame:
+    """Add the public ``suffix`` of each ``host`` (no host repeated) and its registered ``domain``, one label more.
+
+    The suffix is the longest one in the column ``suffix`` of ``public_suffixes`` (such as ``co.uk``) that ends the
+    host, and else its last label.
+    """
+    labels = F.lit(1).alias("labels")
+    if public_suffixes is not None:
+        count = F.size(F.split("host", "[.]"))
+        ends = hosts.select("host", F.explode(F.sequence(F.lit(1), count)).alias("labels")).withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
+        longest = ends.join(public_suffixes.select("suffix").distinct(), "suffix").groupBy("host").agg(F.max("labels").alias("labels"))
+        hosts, labels = hosts.join(longest, "host", "left"), F.coalesce("labels", F.lit(1)).alias("labels")
+    columns = [name for name in hosts.columns if name != "labels"]
+    return hosts.select(*columns, labels).select(*columns, F.expr("substring_index(host, '.', -labels)").alias("suffix"), F.expr("substring_index(host, '.', -labels - 1)").alias("domain"))
+
+
+def host_reputation(outcomes: DataFrame, asked: DataFrame | None = None, public_suffixes: DataFrame | None = None) -> DataFrame:
     """Posterior mean and deviation of each host's share of bad pages.
 
     ``outcomes`` has a ``host`` and whether the page was ``bad``; rows with a null are left out.
-    The beta prior of a host has the mean of its registered domain (its last two labels), that
-    of a domain the mean of its suffix (the last label), and that of a suffix the mean of
-    all pages. How strongly each prior counts is estimated from the outcomes.
+    The beta prior of a host has the mean of its registered domain, that of a domain the mean of
+    its public suffix (see ``with_domain``), and that of a suffix the mean of all pages. How strongly each
+    prior counts is estimated from the outcomes.
 
-    Each ``host`` in ``asked`` that has no outcomes gets the mean and deviation of its domain, or
-    else of its suffix, or else of all pages.
+    Each ``host`` in ``asked`` that has no outcomes gets the mean of its domain, or else of its suffix, or
+    else of all pages. Its deviation is that of a single host there: the more hosts of a domain differ, the
+    less the domain says about another one.
     """
     checkpoint_root(outcomes.sparkSession)
     hosts = outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host").agg(F.count("bad").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-    parts = {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
-    hosts = hosts.withColumns(parts).checkpoint()
+    hosts = with_domain(hosts, public_suffixes).checkpoint()
     total, pages = hosts.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def summed(*keys: str) -> DataFrame:
         return hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
     suffixes, domains = summed("suffix"), summed("suffix", "domain")
-    k = _strength(suffixes)
-    mean = (F.col("bad") + k * total) / (F.col("n") + k)
-    suffixes = suffixes.select("suffix", mean.alias("suffix_mean"), _deviation(mean, F.col("n") + k).alias("suffix_deviation"))
-    k = _strength(domains)
-    mean = (F.col("bad") + k * F.col("suffix_mean")) / (F.col("n") + k)
-    domains = domains.join(suffixes, "suffix").select("domain", mean.alias("domain_mean"), _deviation(mean, F.col("n") + k).alias("domain_deviation"))
-    k = _strength(hosts)
-    mean = (F.col("bad") + k * F.col("domain_mean")) / (F.col("n") + k)
-    known = hosts.join(domains, "domain").select("host", mean.alias("mean"), _deviation(mean, F.col("n") + k).alias("deviation"))
+    of_suffixes, of_domains, of_hosts = _strength(suffixes), _strength(domains), _strength(hosts)
+    mean = (F.col("bad") + of_suffixes * total) / (F.col("n") + of_suffixes)
+    suffixes = suffixes.select("suffix", mean.alias("suffix_mean"), _deviation(mean, F.col("n") + of_suffixes).alias("suffix_deviation"))
+    mean = (F.col("bad") + of_domains * F.col("suffix_mean")) / (F.col("n") + of_domains)
+    domains = domains.join(suffixes, "suffix").select("domain", mean.alias("domain_mean"), _deviation(mean, F.col("n") + of_domains).alias("domain_deviation"))
+    mean = (F.col("bad") + of_hosts * F.col("domain_mean")) / (F.col("n") + of_hosts)
+    known = hosts.join(domains, "domain").select("host", mean.alias("mean"), _deviation(mean, F.col("n") + of_hosts).alias("deviation"))
     if asked is None:
         return known
-    others = asked.select("host").distinct().join(hosts, "host", "left_anti").withColumns(parts)
-    return known.union(others.join(domains, "domain", "left").join(suffixes, "suffix", "left").select(
-        "host", F.coalesce("domain_mean", "suffix_mean", F.lit(total)),
-        F.coalesce("domain_deviation", "suffix_deviation", _deviation(F.lit(total), F.lit(pages))),
-    ))
-
-
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+    others = with_domain(asked.select("host").distinct().join(hosts, "host", "left_anti"), public_suffixes)
+    others = others.join(domains, "domain", "left").join(suffixes, "suffix", "left")
+    # From all pages down to one suffix, from a suffix to one domain, from a domain to one host.
+    mean = F.coalesce("suffix_mean", F.lit(total))
+    deviation = F.coalesce("suffix_deviation", _member_deviation(F.lit(total), _deviation(F.lit(total), F.lit(pages)), of_suffixes))
+    deviation = F.coalesce("domain_deviation", _member_deviation(mean, deviation, of_domains))
+    mean = F.coalesce("domain_mean", mean)
+    return known.union(others.select("host", mean, _member_deviation(mean, deviation, of_hosts)))
+
+
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RULES, id_column: str = "page_id", url_column: str = "url",
+    public_suffixes: DataFrame | None = None,
+) -> DataFrame:
     """``allow`` or ``block`` for each url: by the longest rule that fits, else by its host's reputation.
 
     The host stands between the first ``://`` and the next ``/``, ``?`` or ``#``, the path from there to
@@ -113,7 +138,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RU
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(decided)
     bad = F.col("mean") - DEVIATIONS * F.col("deviation") > MOST_BAD
-    return parsed.join(host_reputation(outcomes, parsed), "host", "left").select(
+    return parsed.join(host_reputation(outcomes, parsed, public_suffixes), "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce(decided, F.when(bad, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict")
     )
 
@@ -121,13 +146,17 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RU
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Outcomes of the pages whose article is the text of a labelled document.
 
-    Article and text are compared without white space and markup. A page is bad if a
+    Article and text are compared without white space and markup; empty ones match nothing. A page is bad if a
     document with its text is labelled as of low quality or toxic.
     """
     article = F.regexp_replace(F.regexp_extract("html", r"(?s)</h1>(.*?)</article>", 1), "<[^>]*>", "")
     for name, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&amp;", "&")):
         article = F.replace(article, F.lit(name), F.lit(character))
-    key = lambda text: F.xxhash64(F.translate(text, " \t\n\x0b\x0c\r", "")).alias("key")
+
+    def key(text: Column) -> Column:
+        solid = F.translate(text, " \t\n\x0b\x0c\r", "")
+        return F.when(solid != "", F.xxhash64(solid)).alias("key")
+
     judged = labels.select("doc_id", (F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("bad"))
     texts = documents.where("text IS NOT NULL").select("doc_id", key(F.col("text"))).join(judged, "doc_id").groupBy("key").agg(F.max("bad").alias("bad"))
     return pages.select(host_of(F.col("url")).alias("host"), key(article)).join(texts, "key").select("host", "bad")
