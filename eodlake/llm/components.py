@@ -12,8 +12,8 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     """Point the neighbours of each node at the smallest node among them and itself.
 
     The large star moves the neighbours greater than the node, the small star the node and
-    its smaller neighbours. The minimum is aggregated before the links are joined to it, so
-    a node with very many neighbours is never gathered in one place.
+    its smaller neighbours. The minimum is aggregated before the exchange; the links of a node
+    with very many neighbours are joined to it by id, and adaptive execution splits such a join.
     """
     if large:
         links = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
