@@ -53,37 +53,41 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["lang"].take(pa.array(row[first])), pa.array(texts, pa.string()), longs(keys), pa.array(counts, pa.int64())], ["lang", "phrase", "key", "n"])
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray, ranked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def count_pairs(left: np.ndarray, right: np.ndarray, ranked: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct pairs of keys with their counts. ``ranked`` holds the most frequent keys, the first one first.
 
-    Pairs of ranked keys fall into square tiles by their ranks. Crowded tiles, mostly those of
-    low ranks, are counted by direct address, the others as sorted coordinates, and so are
-    pairs with a key that has no rank.
+    Pairs of ranked keys fall into square tiles by their ranks and are returned as codes of tile
+    and cell. Crowded tiles, mostly those of low ranks, are counted by direct address, the others as
+    sorted coordinates, and so are pairs with a key that has no rank, which keep their keys.
     """
     order = np.argsort(ranked)
 
     def rank(keys: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(ranked, keys, sorter=order), len(ranked) - 1)
-        return np.where(ranked[order[place]] == keys, order[place], -1)
-
-    if len(ranked):
-        x, y = rank(left), rank(right)
-        known = (x >= 0) & (y >= 0)
-        x, y, left, right = x[known], y[known], left[~known], right[~known]
-        low = (1 << TILE_BITS) - 1
-        tile, cell = (x >> TILE_BITS) << TILE_BITS | y >> TILE_BITS, (x & low) << TILE_BITS | y & low
-        sizes = np.bincount(tile)
-        for crowded in np.flatnonzero(sizes >= DENSE):
-            counts = np.bincount(cell[tile == crowded])
-            cells = np.flatnonzero(counts)
-            x, y = (crowded >> TILE_BITS) << TILE_BITS | cells >> TILE_BITS, (crowded & low) << TILE_BITS | cells & low
-            yield ranked[x], ranked[y], counts[cells]
-        sparse = sizes[tile] < DENSE
-        codes, counts = np.unique(tile[sparse] << 2 * TILE_BITS | cell[sparse], return_counts=True)
-        tile, cell = codes >> 2 * TILE_BITS, codes & (1 << 2 * TILE_BITS) - 1
-        yield ranked[(tile >> TILE_BITS) << TILE_BITS | cell >> TILE_BITS], ranked[(tile & low) << TILE_BITS | cell & low], counts
-    _, first, counts = np.unique(pair_key(left, right), return_index=True, return_counts=True)
-    yield left[first], right[first], counts
+        if not len(ranked):
+            return np.full(len(keys), -1)
+        place = order[np.minimum(np.searchsorted(ranked, keys, sorter=order), len(ranked) - 1)]
+        return np.where(ranked[place] == keys, place, -1)
+
+    x, y = rank(left), rank(right)
+    known = (x >= 0) & (y >= 0)
+    x, y, left, right = x[known], y[known], left[~known], right[~known]
+    low, cells = (1 << TILE_BITS) - 1, 1 << 2 * TILE_BITS
+    tile, cell = (x >> TILE_BITS) << TILE_BITS | y >> TILE_BITS, (x & low) << TILE_BITS | y & low
+    sizes = np.bincount(tile, minlength=1)
+    crowded = np.flatnonzero(sizes >= DENSE)
+    dense = [np.bincount(cell[tile == k], minlength=cells) for k in crowded]
+    sparse, counts = np.unique((tile * cells + cell)[sizes[tile] < DENSE], return_counts=True)
+    codes = np.concatenate([sparse, *(k * cells + np.flatnonzero(n) for k, n in zip(crowded, dense))])
+    counts = np.concatenate([counts, *(n[n > 0] for n in dense)])
+    _, first, others = np.unique(pair_key(left, right), return_index=True, return_counts=True)
+    return (codes, counts), (left[first], right[first], others)
+
+
+def ranks_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two ranks behind each code of tile and cell."""
+    low = (1 << TILE_BITS) - 1
+    tile, cell = codes >> 2 * TILE_BITS, codes & (1 << 2 * TILE_BITS) - 1
+    return (tile >> TILE_BITS) << TILE_BITS | cell >> TILE_BITS, (tile & low) << TILE_BITS | cell & low
 
 
 def _pair_counts(length: int, broadcast):
@@ -94,9 +98,9 @@ def _pair_counts(length: int, broadcast):
         lefts, rights, gathered = [], [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for left, right, n in count_pairs(np.concatenate(lefts), np.concatenate(rights), ranked):
-                for k in range(0, len(n), 50_000):
-                    yield pa.record_batch([longs(left[k : k + 50_000]), longs(right[k : k + 50_000]), pa.array(n[k : k + 50_000], pa.int64())], ["left", "right", "n"])
+            (codes, n), (left, right, others) = count_pairs(np.concatenate(lefts), np.concatenate(rights), ranked)
+            for columns in ([pa.array(codes), pa.nulls(len(codes), pa.int64()), pa.array(n)], [longs(left), longs(right), pa.array(others)]):
+                yield from pa.table(columns, ["left", "right", "n"]).to_batches(50_000)
 
         for batch in slices(batches, "text"):
             _, _, keys, piece = _words_of(batch)
@@ -116,10 +120,19 @@ def _pair_counts(length: int, broadcast):
     return run
 
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        left, right = (np.asarray(batch[side]).view(np.uint64) for side in ("left", "right"))
-        yield pa.record_batch([longs(pair_key(left, right)), *batch.columns], ["key", *batch.schema.names])
+def _named(broadcast):
+    """Give pairs of ranked phrases the keys of these, and all pairs their own key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranked = broadcast.value[0]
+        for batch in batches:
+            coded = np.asarray(batch["right"].is_null())
+            left, right = (np.array(batch[side].fill_null(0)).view(np.uint64) for side in ("left", "right"))
+            x, y = ranks_of(left[coded].view(np.int64))
+            left[coded], right[coded] = ranked[x], ranked[y]
+            yield pa.record_batch([longs(pair_key(left, right)), longs(left), longs(right), batch["a"]], ["key", "left", "right", "a"])
+
+    return run
 
 
 def _longer(docs: DataFrame, phrases: DataFrame, length: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -127,10 +140,11 @@ def _longer(docs: DataFrame, phrases: DataFrame, length: int, least: int) -> tup
     ranked = phrases.orderBy(F.desc("a"), "key").limit(RANKED).select("key").toArrow()["key"].to_numpy().view(np.uint64)
     broadcast = docs.sparkSession.sparkContext.broadcast((ranked, key_filter(phrases.select("key"))))
     pairs = docs.mapInArrow(_pair_counts(length, broadcast), "left long, right long, n long")
-    pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least).checkpoint()
+    pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    pairs = pairs.mapInArrow(_named(broadcast), "key long, left long, right long, a long").checkpoint()
     begin = phrases.select(F.col("key").alias("left"), "lang", F.col("phrase").alias("begin"), F.col("heads").alias("heads"))
     end = phrases.select(F.col("key").alias("right"), F.substring_index("phrase", " ", -1).alias("end"), F.col("tails").alias("tails"))
-    longer = pairs.mapInArrow(_named, "key long, left long, right long, a long").join(begin, "left").join(end, "right").select(
+    longer = pairs.join(begin, "left").join(end, "right").select(
         "lang", F.concat_ws(" ", "begin", "end").alias("phrase"), "key", "a", *(F.concat(side, F.array("a")).alias(side) for side in ("heads", "tails"))
     )
     around = pairs.select(F.explode(F.array("left", "right")).alias("key"), "a").groupBy("key").agg(F.max("a").alias("around"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from eodlake.llm.collocations import count_pairs, document_collocations, mine_collocations
+from eodlake.llm.collocations import count_pairs, document_collocations, mine_collocations, ranks_of
 from eodlake.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string"
@@ -71,12 +71,10 @@ def test_pairs_are_counted_with_and_without_ranks():
     left, right = ((rng.zipf(1.3, 100_000) % 3000).astype(np.uint64) * np.uint64(7919) for _ in range(2))
     expected = Counter(zip(left.tolist(), right.tolist()))
     for ranked in (np.zeros(0, np.uint64), np.arange(0, 2000, dtype=np.uint64) * np.uint64(7919)):
-        counts = Counter()
-        for x, y, n in count_pairs(left, right, ranked):
-            for pair in zip(x.tolist(), y.tolist(), n.tolist()):
-                assert pair[:2] not in counts
-                counts[pair[:2]] = pair[2]
-        assert counts == expected
+        (codes, counts), (x, y, others) = count_pairs(left, right, ranked)
+        known = zip(*(ranked[ranks].tolist() for ranks in ranks_of(codes)), counts.tolist())
+        pairs = [*known, *zip(x.tolist(), y.tolist(), others.tolist())]
+        assert len(pairs) == len(expected) and {(a, b): n for a, b, n in pairs} == expected
 
 
 def test_no_rows(spark):
