@@ -15,6 +15,8 @@ RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "al
 MOST_BAD = 0.5
 DEVIATIONS = 1.64
 
+SPACES = " \t\n\x0b\x0c\r"
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -154,11 +156,10 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
         article = F.replace(article, F.lit(name), F.lit(character))
 
     def key(text: Column) -> Column:
-        solid = F.translate(text, " \t\n\x0b\x0c\r", "")
-        return F.when(solid != "", F.xxhash64(solid)).alias("key")
+        return F.xxhash64(F.translate(text, SPACES, "")).alias("key")
 
     judged = labels.select("doc_id", (F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("bad"))
-    texts = documents.where("text IS NOT NULL").select("doc_id", key(F.col("text"))).join(judged, "doc_id").groupBy("key").agg(F.max("bad").alias("bad"))
+    texts = documents.where(F.btrim("text", F.lit(SPACES)) != "").select("doc_id", key(F.col("text"))).join(judged, "doc_id").groupBy("key").agg(F.max("bad").alias("bad"))
     return pages.select(host_of(F.col("url")).alias("host"), key(article)).join(texts, "key").select("host", "bad")
 
 
