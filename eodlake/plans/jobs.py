@@ -438,4 +438,9 @@ def index_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_returns.index_daily_returns(_t(spark, tables_dir, LISTING_PAGES), _t(spark, tables_dir, PROVIDER_BARS))
 
 
+def index_member_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fellow member that each current index member moves most closely with."""
+    return index_returns.index_member_peers(_t(spark, tables_dir, LISTING_PAGES), _t(spark, tables_dir, PROVIDER_BARS))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession"}]
