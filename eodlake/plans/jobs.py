@@ -30,6 +30,7 @@ from eodlake.sources.tables import (
     table_path,
 )
 from eodlake.streaming.curate_stream import curate_available_now
+from eodlake.streaming.request_stream import silver_from_requests
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -273,17 +274,33 @@ def curate_latest_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_ops.curate_latest_per_ticker(_t(spark, tables_dir, BRONZE_BARS))
 
 
-def curate_stream_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed bronze table through curation into a fresh folder, then stop.
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a table from, and which of its files.
 
     A folder of part files is streamed itself. A single file can't be a stream's source,
     so its folder is streamed and the other tables' files in there are left out.
     """
-    run, bronze = new_run_folder(spark, "silver-stream"), table_path(tables_dir, BRONZE_BARS)
-    source, only = (bronze, None) if is_folder(spark, bronze) else (tables_dir, f"{BRONZE_BARS}.parquet")
+    path = table_path(tables_dir, name)
+    return (path, None) if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
+def curate_stream_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed bronze table through curation into a fresh folder, then stop."""
+    run, (source, only) = new_run_folder(spark, "silver-stream"), _stream_source(spark, tables_dir, BRONZE_BARS)
     return curate_available_now(spark, source, f"{run}/silver", f"{run}/checkpoint", file_glob=only)
 
 
+def silver_from_request_stream(spark: SparkSession, tables_dir: str, storage: str | None = None) -> DataFrame:
+    """Run the requests as a stream that keeps bronze and silver current; returns silver.
+
+    With the same ``storage``, a later call goes on with the requests that have arrived since.
+    """
+    requested, universe, provider = _requests(spark, tables_dir)
+    source, only = _stream_source(spark, tables_dir, SYMBOL_REQUESTS)
+    arriving = spark.readStream.schema(requested.schema).option("pathGlobFilter", only or "*").parquet(source)
+    return silver_from_requests(spark, arriving, universe, provider, storage or new_run_folder(spark, "request-stream"))
+
+
 def manifest_bronze_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols on which a load day's manifests and its landed bars disagree."""
     return bronze_ops.manifest_findings(_t(spark, tables_dir, BRONZE_BARS), _t(spark, tables_dir, RUN_MANIFESTS))
