@@ -9,12 +9,13 @@ read back. Publishing always needs a ``storage`` that lasts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eodlake.functions import records
 from eodlake.operators import backfill, bronze_ops, constituents, gold_ops, index_returns, provider_ops, quality, requests, silver_ops
 from eodlake.plans import curate, ingest, publish, repair, validate
 from eodlake.session import new_run_folder
-from eodlake.sources import provider
+from eodlake.sources import bronze, provider
 from eodlake.sources.tables import (
     BRONZE_BARS,
     DEFAULT_UNIVERSE,
@@ -154,6 +155,14 @@ def ingest_bronze(
     return ingest.ingest_bronze(spark, requested, universe, provider, storage or new_run_folder(spark, "bronze"))
 
 
+def provider_extra_columns(spark: SparkSession, tables_dir: str, storage: str | None = None) -> DataFrame:
+    """Land all that the provider returns as one load, and read its extra numbers back from bronze."""
+    root = storage or new_run_folder(spark, "bronze-extras")
+    load_ts = ingest.land_feed(spark, _t(spark, tables_dir, PROVIDER_BARS), root)
+    extras = bronze.scan_extras(spark, root).where(F.col("load_ts") == load_ts)
+    return extras.select("ticker", "date", "name", F.try_variant_get("value", "$", "double").alias("value")).where("value IS NOT NULL")
+
+
 # Calls to a remote provider at once, unless the caller knows its rate limit.
 CALLS_AT_ONCE = 8
 
@@ -460,4 +469,4 @@ def index_member_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_returns.index_member_peers(_t(spark, tables_dir, LISTING_PAGES), _t(spark, tables_dir, PROVIDER_BARS))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession"}]
+__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "F", "SparkSession"}]

@@ -23,6 +23,9 @@ PROVIDER_RENAMES = {
 # Provider extras that the table-backed provider declares.
 PROVIDER_EXTRAS = ["Dividends", "Stock_Splits"]
 
+# Bronze keeps all other provider columns together in this VARIANT column.
+OTHER_EXTRAS = "provider_extras"
+
 # Run defaults used when a request leaves its window open.
 DEFAULT_START_DATE = "2024-01-01"
 DEFAULT_END_DATE = "2025-01-01"
