@@ -34,8 +34,8 @@ COUNTS = {length: np.append(0, np.unique(np.ceil(2 ** (np.arange(62 * steps) / s
 # Bits set for each bit of the filter: a level that isn't stored is found once in 180 times.
 FILLED = 0.44
 
-# Weight of the single-word estimate, in observations of the word before.
-PRIOR = 2000.0
+# Weights that the single-word estimate may have, in observations of the word before.
+PRIORS = tuple(2.0**k for k in range(1, 18, 2))
 
 # Words whose exact counts go to every worker; those of all others are joined.
 FREQUENT_WORDS = 300_000
@@ -203,6 +203,12 @@ def count_of(levels: np.ndarray, length: int) -> np.ndarray:
     return COUNTS[length][np.minimum(levels, len(COUNTS[length]) - 1)]
 
 
+def log_probabilities(pair: np.ndarray, context: np.ndarray, alone: np.ndarray) -> Iterator[np.ndarray]:
+    """Log10 probability of each token after the one before it, under each of ``PRIORS``."""
+    for prior in PRIORS:
+        yield np.log10((pair + prior * alone) / (context + prior))
+
+
 def _score(model: Broadcast, blocks: list[Broadcast]):
     def scored(kept: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         layout, names, counts, total, distinct = model.value
@@ -217,18 +223,25 @@ def _score(model: Broadcast, blocks: list[Broadcast]):
         context[first[:-1]] = single[np.searchsorted(own, END)]
         alone = (single[place] + 1) / (total + distinct + 1)
         pair = np.minimum(count_of(levels[len(own) :], 2), np.minimum(context, single[place]))
-        score = np.log10((pair + PRIOR * alone) / (context + PRIOR))
         at = np.minimum(np.searchsorted(names, own), max(len(names) - 1, 0))
         frequent = names[at] == own if len(names) else np.zeros(len(own), bool)
         exact = np.where(frequent, counts[at] if len(names) else 0, 0)
         logs = np.log10(exact + 1.0)
         rare = np.flatnonzero(~frequent[place])
         ends = np.searchsorted(rare, first).astype(np.int32)
-        sums = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
+        total_of = lambda values: np.add.reduceat(values, first[:-1])
+        sums = lambda values: pa.array(total_of(values))
+        scores = np.stack([total_of(x) for x in log_probabilities(pair, context, alone)], axis=1)
+        # A training text is judged as if it weren't in the counts: each token leaves out its own occurrence.
+        trained = np.repeat(~np.asarray(rows["held_out"]), np.diff(first))
+        others = [np.maximum(x[trained] - 1, 0) for x in (pair, context, single[place])]
+        fit = [float(x.sum()) for x in log_probabilities(*others[:2], (others[2] + 1) / (total + distinct + 1))]
+        fits = pa.array([fit, *[None] * (len(rows) - 1)], pa.list_(pa.float64()))
+        lists = pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(PRIORS), dtype=np.int32), scores.ravel())
         return pa.record_batch(
-            [*rows.columns, pa.array(np.diff(first)), sums(frequent[place].astype(np.int64)), sums(logs[place]), sums(score),
+            [*rows.columns, pa.array(np.diff(first)), sums(frequent[place].astype(np.int64)), sums(logs[place]), lists, fits,
              pa.ListArray.from_arrays(ends, longs(tokens[rare]))],
-            ["row", "doc", "held_out", "n_tokens", "n_known", "logs", "score", "rare"],
+            ["row", "doc", "held_out", "n_tokens", "n_known", "logs", "scores", "fit", "rare"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +262,8 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
 
     A-Z are folded and texts split at ASCII white space; an end token follows the words, so
     an empty or null text is one token. A word's probability after another is their pair
-    count, smoothed by ``PRIOR`` observations of the single word. The model reads all counts
+    count, smoothed by some observations of the single word: as many of ``PRIORS`` as make the training
+    texts most likely when each word's own occurrence is left out. The model reads all counts
     from a log-frequency Bloom filter: a count is stored as as many members as it has levels
     and read by probing one level after the other. The filter grows with the corpus, so that
     it has every word and word pair of the training rows, those seen once too. Workers look
@@ -288,8 +302,10 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     model = context.broadcast((layout, names[order], counts[order], total, distinct))
 
     scored = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _score(model, blocks), "row long, doc long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>"
+        _score(model, blocks), "row long, doc long, held_out boolean, n_tokens long, n_known long, logs double, scores array<double>, fit array<double>, rare array<long>"
     ).checkpoint()
+    fit = scored.where("fit IS NOT NULL").agg(*(F.coalesce(F.sum(F.col("fit")[k]), F.lit(0.0)) for k in range(len(PRIORS)))).first()
+    best = max(range(len(PRIORS)), key=lambda k: fit[k])
     rest = (
         scored.select("row", F.explode("rare").alias("word")).join(words, "word")
         .groupBy("row").agg(F.count("seen").alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more_logs"))
@@ -298,7 +314,7 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     return scored.join(rest, "row", "left").select(
         F.col("doc").alias("doc_id"), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", nothing)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", nothing) - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"), "score",
+        (F.col("logs") + F.coalesce("more_logs", nothing) - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"), F.col("scores")[best].alias("score"),
     )
 
 
