@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.functions import records
-from eodlake.operators import backfill, bronze_ops, constituents, gold_ops, index_returns, provider_ops, quality, requests, silver_ops
+from eodlake.operators import backfill, bar_history, bronze_ops, constituents, gold_ops, index_returns, provider_ops, quality, requests, silver_ops
 from eodlake.plans import curate, ingest, publish, repair, validate
 from eodlake.session import new_run_folder
 from eodlake.sources import bronze, provider
@@ -470,3 +470,18 @@ def index_member_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "F", "SparkSession"}]
+
+
+def price_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with the loads between which its values were the known ones."""
+    return bar_history.price_versions(_t(spark, tables_dir, BRONZE_BARS))
+
+
+def rebased_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All loads joined into one close per ticker and day on a single adjustment basis."""
+    return bar_history.rebased_price_history(_t(spark, tables_dir, BRONZE_BARS))
+
+
+def weekly_monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The provider's daily bars as weekly and monthly ones."""
+    return bar_history.weekly_monthly_bars(_t(spark, tables_dir, PROVIDER_BARS))
