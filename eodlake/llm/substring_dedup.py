@@ -6,11 +6,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eodlake.llm.fixed_filter import key_filter, passes
+from eodlake.llm.joins import join_counted
 from eodlake.llm.words import longs, mix, ranges, slices, split_words, windows
 from eodlake.session import checkpoint_root
 from eodlake.sources.tables import read_table
@@ -55,17 +57,22 @@ def recompress(first: np.ndarray, words: np.ndarray, rounds: int = PAIR_ROUNDS)
     return symbols, low, high
 
 
+def window_starts(first: np.ndarray, size: int) -> np.ndarray:
+    """The words at which a window of ``size`` words inside one document begins."""
+    fits = np.diff(first) >= size
+    inside = np.zeros(first[-1] + 1, np.int8)
+    np.add.at(inside, first[:-1][fits], 1)
+    np.add.at(inside, first[1:][fits] - size + 1, -1)
+    return np.flatnonzero(np.cumsum(inside[:-1]))
+
+
 def window_symbols(first: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, hash and symbol of every window of ``size`` words inside one document.
 
     The symbol is the greatest of those that depend on words of the window only, so equal
     windows have the same. A window without any (inside a long run, say) is its own symbol.
     """
-    fits = np.diff(first) >= size
-    inside = np.zeros(len(words) + 1, np.int8)
-    np.add.at(inside, first[:-1][fits], 1)
-    np.add.at(inside, first[1:][fits] - size + 1, -1)
-    start = np.flatnonzero(np.cumsum(inside[:-1]))
+    start = window_starts(first, size)
     if not len(start):
         return start, words[:0], words[:0]
     hashes = windows(words, size)
@@ -101,17 +108,39 @@ def _symbols(size: int):
     return run
 
 
-def _repeated_windows(size: int, broadcast):
+def _candidates(size: int, symbols: Broadcast):
+    """Windows whose symbol may occur more than once, with their least document and count in a slice of texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch["text"], lower=False)
             start, window, symbol = window_symbols(words.first, words.hash, size)
-            found = passes(broadcast.value, symbol)
-            row = np.searchsorted(words.first, start[found], side="right") - 1
-            place = (np.asarray(batch["version"])[row] << 32) + start[found] - words.first[row]
+            found = passes(symbols.value, symbol)
+            docs = np.asarray(batch["doc"])[np.searchsorted(words.first, start[found], side="right") - 1]
+            window = window[found]
+            order = np.argsort(window)
+            first = np.flatnonzero(np.append(True, np.diff(window[order]) != 0)[: len(order)])
+            least = np.minimum.reduceat(docs[order], first) if len(first) else docs
+            yield pa.record_batch([longs(window[order][first]), pa.array(least), pa.array(np.diff(first, append=len(order)))], ["window", "doc", "n"])
+
+    return run
+
+
+def _places(size: int, repeated: Broadcast):
+    """Where the windows stand that may occur more than once; ``again`` marks those found earlier in the same text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch["text"], lower=False)
+            start = window_starts(words.first, size)
+            window = windows(words.hash, size)[start] if len(start) else words.hash[:0]
+            found = passes(repeated.value, window)
+            start, window = start[found], window[found]
+            row = np.searchsorted(words.first, start, side="right") - 1
+            place = (np.asarray(batch["version"])[row] << 32) + start - words.first[row]
             again = np.ones(len(row), bool)
-            again[np.unique(window[found] + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]] = False
-            yield pa.record_batch([longs(window[found]), batch["doc"].take(pa.array(row)), pa.array(place), pa.array(again)], ["window", "doc", "place", "again"])
+            again[np.unique(window + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]] = False
+            yield pa.record_batch([longs(window), batch["doc"].take(pa.array(row)), pa.array(place), pa.array(again)], ["window", "doc", "place", "again"])
 
     return run
 
@@ -160,10 +189,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     do not make others repeats. Exact copies of a row count as that row, and several texts
     under one id are not earlier than one another.
 
-    Only windows whose symbol occurs more than once in the corpus are compared; a filter of
-    fixed size carries those symbols to the workers, and what passes by chance is told
-    apart by the comparison. Counts and first places are aggregated before any exchange, so
-    a passage that every document shares is never gathered in one task.
+    Only windows whose symbol occurs more than once in the corpus are counted, and only
+    places of windows that do occur more than once are compared with the earliest document
+    that has them. Filters of fixed size carry symbols and windows to the workers; what passes
+    by chance is told apart by the count and the join. Counts are added up before any exchange, and the
+    places of a passage that many documents share are dealt out over several tasks.
     """
     checkpoint_root(docs.sparkSession)
     carried = [F.struct(*others).alias("others")] if others else []
@@ -174,11 +204,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = docs.where("doc IS NOT NULL")
     symbols = named.select("text").mapInArrow(_symbols(size), "symbol long, n long")
     repeated = symbols.groupBy("symbol").agg(F.sum("n").alias("n")).where("n > 1").select("symbol")
-    table = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
-    found = named.mapInArrow(_repeated_windows(size, table), "window long, doc long, place long, again boolean")
-    earliest = found.groupBy("window").agg(F.min("doc").alias("earliest"))
+    share = docs.sparkSession.sparkContext.broadcast
+    found = named.select("doc", "text").mapInArrow(_candidates(size, share(key_filter(repeated))), "window long, doc long, n long")
+    earliest = found.groupBy("window").agg(F.min("doc").alias("earliest"), F.sum("n").alias("n")).where("n > 1").checkpoint()
+    places = named.select("doc", "text", "version").mapInArrow(
+        _places(size, share(key_filter(earliest.select("window")))), "window long, doc long, place long, again boolean"
+    )
     starts = (
-        found.join(earliest, "window")
+        join_counted(places, earliest, ["window"], "doc")
         .where("doc != earliest OR again")
         .groupBy("doc", F.shiftright("place", 32).alias("version"))
         .agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts"))
