@@ -132,7 +132,7 @@ POINTS = st.lists(st.tuples(st.sampled_from(["A", "B"]), DAYS), min_size=0, max_
 @SETTINGS
 @given(WINDOWS, POINTS, st.booleans())
 def test_window_joins_match_brute_force(spark, windows, points, wide):
-    from eodlake.operators.util import window_join, windows_with_points
+    from eodlake.operators.util import BROADCAST_ROW_LIMIT, window_join, windows_with_points
 
     if wide:
         windows = windows + [("A", dt.date(1900, 1, 1), dt.date(2200, 1, 1))]
@@ -145,6 +145,9 @@ def test_window_joins_match_brute_force(spark, windows, points, wide):
     assert got == pairs
     hit = sorted({i for i, _ in pairs})
     assert sorted(r["wid"] for r in windows_with_points(w, p, "ticker", "s", "e", "day").collect()) == hit
+    # A caller's bound may choose another plan, but no other rows.
+    for most in (40_000, BROADCAST_ROW_LIMIT + 1):
+        assert sorted((r["wid"], r["day"]) for r in window_join(w, p, "ticker", "s", "e", "day", most=most).collect()) == pairs
 
 
 INSTANTS = st.datetimes(
