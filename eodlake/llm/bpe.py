@@ -22,8 +22,12 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-# Pieces whose encoding a task remembers; beyond this it starts afresh.
-REMEMBERED = 500_000
+# Encodings of pieces that a worker has at hand. When there are more, they are set aside, and only those
+# that are asked for again before the next time stay: texts have many pieces that never come back.
+REMEMBERED = 100_000
+
+# Pairs of tokens of which a worker remembers whether they fit; beyond this it starts afresh.
+REMEMBERED_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -55,6 +59,7 @@ class Encoder(dict):
         if any(self.made[part][0] > rank for pair, rank in self.pairs.items() for part in pair if part in self.made):
             raise ValueError("A merge comes before one that makes its parts")
         self.compatible: dict[int, bool] = {}
+        self.aside: dict[str, tuple[int, ...]] = {}
         self.size, self.shorter = {}, {}
         self.matches = ahocorasick.Automaton()
         for i in self.made:
@@ -86,12 +91,23 @@ class Encoder(dict):
         """Whether all merges would leave two tokens side by side as they are."""
         pair = left << 32 | right
         if pair not in self.compatible:
-            if len(self.compatible) >= REMEMBERED:
+            if len(self.compatible) >= REMEMBERED_PAIRS:
                 self.compatible.clear()
             self.compatible[pair] = self.apart(left, right, len(self.pairs))
         return self.compatible[pair]
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
+        """The encoding of a piece that isn't at hand: as it was set aside, else made now."""
+        found = self.aside.get(piece)
+        if found is None:
+            found = self.merged(piece)
+        if len(self) >= REMEMBERED:
+            self.aside = dict(self)
+            self.clear()
+        self[piece] = found
+        return found
+
+    def merged(self, piece: str) -> tuple[int, ...]:
         """Encode a piece: take the longest token that fits the one before, else a shorter one, else step back.
 
         Tokens that fit pairwise are the exact encoding, and each place has one encoding of
@@ -113,10 +129,7 @@ class Encoder(dict):
                 tokens.append(token)
                 place += self.size[token]
                 token = longest[place]
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = found = tuple(tokens)
-        return found
+        return tuple(tokens)
 
     def encode(self, text: str) -> Iterator[int]:
         """Token ids of a whole text; strings of special tokens become those tokens."""
@@ -175,7 +188,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_column: str = "ids", deco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, begin = broadcast.value
-        for batch in batches:
+        for batch in slices(batches, ids_column):
             texts = []
             for ids in batch[ids_column]:
                 ids = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)

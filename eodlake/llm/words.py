@@ -122,10 +122,12 @@ def ranges(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, or as many list items, one row at least."""
     for batch in batches:
-        sizes = np.asarray(pc.binary_length(batch.column(text_column)).fill_null(0), np.int64)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = np.asarray(length(values).fill_null(0), np.int64)
         part = np.cumsum(sizes) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)

@@ -3,10 +3,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tokenizers
 
+from eodlake.llm import bpe
 from eodlake.llm.bpe import Encoder, decode_ids, encode_texts, read_tokenizer
+from eodlake.llm.words import SLICE_BYTES, slices
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -38,3 +41,24 @@ def test_every_token_encodes_as_the_library_does():
     texts = [t for t in (token.encode("latin-1").decode("utf-8", "ignore") for token in encoder.ids) if t]
     for text, own in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
         assert list(encoder.encode(text)) == own.ids
+
+
+def test_what_an_encoder_remembers_is_bounded(monkeypatch):
+    """Rare pieces go, frequent ones stay, and encodings are the same after pieces were forgotten."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 50)
+    definition = read_tokenizer()
+    encoder, library = Encoder(definition), tokenizers.Tokenizer.from_str(definition)
+    made, merged = [], encoder.merged
+    monkeypatch.setattr(encoder, "merged", lambda piece: made.append(piece) or merged(piece))
+    for k in range(500):
+        text = f"common word{chr(97 + k % 26)}{chr(97 + k // 26)} {k}"
+        assert list(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder) + len(encoder.aside) <= 100
+    assert made.count("common") == 1
+
+
+def test_token_ids_are_handled_in_slices():
+    ids = pa.array([[1] * (SLICE_BYTES // 2)] * 7 + [None, []], pa.list_(pa.int32()))
+    parts = list(slices([pa.record_batch([ids], ["ids"])], "ids"))
+    assert len(parts) >= 4
+    assert pa.concat_arrays([part["ids"] for part in parts]).equals(ids)
