@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from eodlake.sources import gold as gold_store
 from eodlake.sources import silver as silver_store
 from eodlake.streaming.curate_stream import curate_available_now
 
+from tests.conftest import multiset
+
 UTC = dt.timezone.utc
 
 
@@ -40,6 +43,34 @@ def test_bronze_rerun_replaces_only_written_partitions(spark, tmp_path):
     assert bronze_store.read_manifests(spark, root).count() == 1
 
 
+def test_first_load_has_the_folders_of_later_ones(spark, tmp_path):
+    # Made-up symbols with every character that a folder name can hold, and bars of two decades.
+    odd = [f"A{chr(c)}B" for c in range(1, 128)] + ["Ä€", "", None, "0700"]
+    bars = _bronze_rows(spark, odd, dt.date(2025, 2, 1))
+    bars = bars.unionByName(bars.withColumn("date", F.expr("date - INTERVAL 20 YEARS"))).unionByName(_bronze_rows(spark, ["A"], None))
+    first, later = tmp_path / "first", tmp_path / "later"
+    bronze_store.write_bronze(_bronze_rows(spark, ["OLD"], dt.date(2025, 2, 1)), str(later))
+    for root in (first, later):
+        bronze_store.write_bronze(bars, str(root))
+    names = [{str(path.relative_to(root)) for path in root.glob("*/load_date=*")} for root in (first, later)]
+    assert names[0] == names[1] - {"ticker=OLD/load_date=2025-02-01"}
+    assert not [name for name in os.listdir(first) if not name.startswith("ticker=")]
+    landed, other = (bronze_store.scan_bronze(spark, str(root)) for root in (first, later))
+    assert landed.count() == 2 * len(odd) + 1
+    assert multiset(landed.collect()) == multiset(other.where("ticker IS NULL OR ticker <> 'OLD'").collect())
+
+
+def test_first_load_starts_no_process_for_each_folder(spark, tmp_path):
+    def started():
+        with open("/proc/stat") as stat:
+            return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
+
+    bars = _bronze_rows(spark, [f"T{k}" for k in range(1000)], dt.date(2025, 2, 1))
+    before = started()
+    bronze_store.write_bronze(bars, str(tmp_path / "bronze"))
+    assert started() - before < 1000
+
+
 def test_bronze_write_rejects_input_without_contract_columns(spark, tmp_path):
     frame = _bronze_rows(spark, ["A"], dt.date(2025, 2, 1)).drop("close")
     with pytest.raises(ValueError, match="close"):
