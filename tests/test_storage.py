@@ -71,6 +71,16 @@ def test_first_load_starts_no_process_for_each_folder(spark, tmp_path):
     assert started() - before < 1000
 
 
+def test_bronze_is_read_in_groups_of_tickers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bronze_store, "TICKERS_PER_SCAN", 2)
+    tickers, root = ["0700", "A", "B", "^IDX", None], str(tmp_path / "ticker=lake" / "bronze")
+    bronze_store.write_bronze(_bronze_rows(spark, tickers, dt.date(2025, 2, 1)), root)
+    bronze_store.write_manifests(spark.createDataFrame([], schemas.MANIFEST), root)
+    bars = bronze_store.scan_bronze(spark, root)
+    assert sorted(row.ticker or "" for row in bars.collect()) == sorted(ticker or "" for ticker in tickers)
+    assert bars._jdf.queryExecution().executedPlan().toString().count("FileScan") == 3
+
+
 def test_bronze_write_rejects_input_without_contract_columns(spark, tmp_path):
     frame = _bronze_rows(spark, ["A"], dt.date(2025, 2, 1)).drop("close")
     with pytest.raises(ValueError, match="close"):
