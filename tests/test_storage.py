@@ -118,6 +118,21 @@ def _silver(spark, rows, load_date="2025-03-01"):
 CLEAN = [(dt.date(2025, 1, 2), "A", 1.0, 2.0, 0.5, 1.5, 10.0, "t1"), (dt.date(2025, 1, 3), "A", 1.0, 2.0, 0.5, 1.6, 11.9, "t1")]
 
 
+def test_rows_of_snapshots_are_made_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    days = [dt.date(2024, 5, 1 + k % 3) for k in range(30)]
+    rows = spark.createDataFrame([(f"T{k}", day) for k, day in enumerate(days)], "ticker string, load_date date").mapInArrow(counted, "ticker string, load_date date")
+    silver_store.write_snapshots(rows, str(tmp_path))
+    assert made.value == len(days)
+    assert sorted(row.load_date for row in spark.read.parquet(str(tmp_path)).collect()) == sorted(days)
+
+
 def test_publishing_twice_doubles_gold(spark, tmp_path):
     root = str(tmp_path / "gold")
     silver = _silver(spark, CLEAN)
